@@ -13,9 +13,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
+from trackerflow.functions import markup
 from trackerflow.functions.markup import MarkupConverter, allow_deep_nesting
 from trackerflow.functions.ordering import number_rows
 from trackerflow.session import broadcast_if_small
@@ -58,7 +60,12 @@ def corpus_normalize(corpus: DataFrame) -> DataFrame:
 
 
 def markdown_udf(cfg: MigrationConfig = DEFAULT_CONFIG):
-    """Arrow-batched conversion of (normalised text, name -> login map) to Markdown or null."""
+    """Arrow-batched conversion of (normalised text, name -> login map) to Markdown or null.
+
+    The converter module travels with the function (pickled by value), so the
+    Python workers need no installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(markup)
     key_prefix, browse, language = cfg.key_prefix, cfg.browse_url, cfg.default_code_language
 
     @pandas_udf("string")

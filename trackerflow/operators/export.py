@@ -200,3 +200,41 @@ def catalog_sink(records: DataFrame, path: str) -> DataFrame:
     return written.select("kind", F.get_json_object("value", "$.name").alias("n"),
                           F.get_json_object("value", "$.title").alias("t"), F.col("value").alias("record")
                           ).select("kind", F.coalesce("t", "n").alias("name"), "record")
+
+
+# Issue numbers per partition of the payload table: an upsert rewrites only the
+# partitions holding the numbers it changes.
+PAYLOAD_BLOCK = 100_000
+
+
+def write_payload_table(payloads: DataFrame, path: str) -> None:
+    """Write (issue_no, payload) partitioned by blocks of consecutive numbers."""
+    (payloads.select("issue_no", "payload", F.floor(F.col("issue_no") / PAYLOAD_BLOCK).alias("block"))
+     .repartition("block").sortWithinPartitions("issue_no")
+     .write.mode("errorifexists").partitionBy("block").parquet(path))
+
+
+def upsert_payloads_in_place(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
+    """Update a payload table written by :func:`write_payload_table` in this run.
+
+    Only the blocks that hold a new number are read, merged and rewritten
+    (dynamic partition overwrite); the others stay as they are.  Returns every
+    number of the table after the update with its change: 'inserted',
+    'updated', 'unchanged' (same payload text; the generator is deterministic,
+    so equal JSON gives equal text) or 'kept' (not re-exported).
+    """
+    incoming = new.select("issue_no", F.col("payload").alias("new_payload"),
+                          F.floor(F.col("issue_no") / PAYLOAD_BLOCK).alias("block"))
+    current = spark.read.parquet(path)
+    touched = current.join(incoming.select("block").distinct(), "block", "left_semi")
+    merged = touched.join(incoming, ["block", "issue_no"], "full").select(
+        "block", "issue_no", F.coalesce("new_payload", "payload").alias("payload"),
+        F.when(F.col("payload").isNull(), "inserted").when(F.col("new_payload").isNull(), "kept")
+        .when(F.col("payload") == F.col("new_payload"), "unchanged").otherwise("updated").alias("change"))
+    # cut the lineage to the files about to be replaced
+    merged = merged.checkpoint(eager=True)
+    (merged.select("issue_no", "payload", "block").repartition("block").sortWithinPartitions("issue_no")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(path))
+    changes = merged.select("issue_no", "change")
+    return (spark.read.parquet(path).join(changes, "issue_no", "left")
+            .select("issue_no", "payload", F.coalesce("change", F.lit("kept")).alias("change")))

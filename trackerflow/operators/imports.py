@@ -18,7 +18,7 @@ HEADERS = {"retry_after": "Retry-After", "rate_limit": "X-RateLimit-Limit",
 
 def distinct_log(log: DataFrame) -> DataFrame:
     """Log lines with exact repeats removed (headers compared as sorted entries)."""
-    return (log.withColumn("_h", F.array_sort(F.map_entries("headers")))
+    return (log.withColumn("_h", F.to_json(F.array_sort(F.map_entries("headers"))))
             .dropDuplicates(["issue_no", "attempt", "logged_at", "payload", "_h"]).drop("_h"))
 
 

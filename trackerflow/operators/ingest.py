@@ -136,6 +136,12 @@ def _reasons_sql(cfg: MigrationConfig) -> str:
         checks.append(_reason(f"{_is_object(f(name))} AND NOT ({_user_ok(f(name))})", name, "incomplete_record"))
     for name in ("issuetype", "priority", "status"):
         checks.append(_reason(f"{_present(name)} AND NOT {_is_str(_get(f(name), '$.name'))}", name, "wrong_type"))
+    for name in ("description", "environment"):
+        checks.append(_reason(f"{_present(name)} AND NOT is_variant_null({f(name)}) AND NOT {_is_str(f(name))}",
+                              name, "wrong_type"))
+    checks.append(_reason(
+        f"{_present('resolutiondate')} AND NOT is_variant_null({f('resolutiondate')}) "
+        f"AND NOT {_ts_ok(f('resolutiondate'))}", "resolutiondate", "wrong_type"))
     res_name = _get(f("resolution"), "$.name")
     checks.append(_reason(f"{res_name} IS NOT NULL AND NOT {_is_str(res_name)}", "resolution", "wrong_type"))
     for name in ("versions", "fixVersions"):
@@ -324,6 +330,23 @@ def issue_decode(snapshot: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) ->
     return decode_fields(validated(snapshot, cfg))
 
 
+WASTEBASKET = ":wastebasket:"
+
+
+def issue_core(decoded: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Flat issue table: documented defaults, the closed flag and the list sizes."""
+    description = F.when(F.col("description_state") == "absent", F.lit(WASTEBASKET)).otherwise(
+        F.col("description"))
+    return decoded.select(
+        "issue_no", "issue_key", "summary", description.alias("description"), "created", "updated",
+        "resolution_date", "issue_type", "priority", "status", "resolution",
+        (F.col("status") == cfg.closed_status).alias("closed"),
+        F.col("reporter.self").alias("reporter_self"), F.col("assignee.self").alias("assignee_self"),
+        F.size("comments").alias("n_comments"), F.size("attachments").alias("n_attachments"),
+        F.size(F.coalesce("issuelinks", F.array())).alias("n_links"),
+        F.size("fix_versions").alias("n_fix_versions"))
+
+
 # ---------------------------------------------------------------- numbering
 def number_range(spark: SparkSession, snapshot: DataFrame, lo=None, hi=None) -> tuple:
     """LO..HI of the issue numbers: given bounds, else the smallest and largest stored number."""

@@ -1,43 +1,66 @@
 """Fold new download attempts into the stored snapshot.
 
 One shuffle by ``request_key``: every candidate response of a key meets in one
-aggregation that keeps the stored response if it is usable, else the first
-usable download, else the latest download, else the stored one.
+aggregation.  The stored response wins if it is usable, else the earliest
+usable download, else the latest download, else the stored one.  The
+download side is a pair of order-independent ``min_by`` aggregates, so the
+same rule folds a log in one batch, or line by line in a stream where late
+and repeated lines arrive in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.operators.ingest import validated
 
+PICK = "struct<payload:string,usable:boolean,source:string>"
 
-def number_of(key) -> F.Column:
+
+def number_of(key) -> Column:
     """The decimal number after the last '-' of a requested key."""
     k = F.col(key) if isinstance(key, str) else key
     return F.substring_index(k, "-", -1).try_cast("bigint")
 
 
+def _pick(source: str) -> Column:
+    return F.struct("payload", "usable", F.lit(source).alias("source"))
+
+
+def stored_side(stored: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per stored key: the stored response and, when usable, the same as the winning one."""
+    v = validated(stored.select("request_key", F.col("payload")).withColumn("issue_no", number_of("request_key")),
+                  cfg)
+    return v.select("request_key", F.when(F.col("usable"), _pick("stored")).alias("stored_usable"),
+                    _pick("stored").alias("stored_any"))
+
+
+def fetched_side(fetched: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per downloaded key: the earliest usable download and the latest download.
+
+    Ties on (fetched_at, attempt) go to the smallest payload text; an exact
+    repeat of a line changes neither aggregate.
+    """
+    v = validated(fetched.select("request_key", "attempt", "fetched_at", "payload")
+                  .withColumn("issue_no", number_of("request_key")), cfg)
+    earliest = F.struct("fetched_at", "attempt", "payload")
+    latest_first = F.struct((-F.unix_micros("fetched_at")).alias("t"), (-F.col("attempt")).alias("a"), "payload")
+    return v.groupBy("request_key").agg(
+        F.min_by(_pick("fetched"), F.when(F.col("usable"), earliest)).alias("first_usable"),
+        F.min_by(_pick("fetched"), latest_first).alias("latest"))
+
+
+def choose(stored: DataFrame, fetched: DataFrame, how: str = "full") -> DataFrame:
+    """Join the two sides by key and keep the winning response of each key."""
+    joined = stored.join(fetched, "request_key", how)
+    chosen = F.coalesce(*[F.col(c).cast(PICK) for c in ("stored_usable", "first_usable", "latest", "stored_any")])
+    return joined.select("request_key", number_of("request_key").alias("issue_no"),
+                         chosen["payload"].alias("payload"), chosen["source"].alias("source"),
+                         chosen["usable"].alias("usable"))
+
+
 def snapshot_merge(stored: DataFrame, fetched: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """One response per requested key: request_key, issue_no, payload, source, usable."""
-    downloads = fetched.select("request_key", "attempt", "fetched_at", "payload").distinct()
-    cand = (stored.select("request_key", F.lit(None).cast("int").alias("attempt"),
-                          F.lit(None).cast("timestamp").alias("fetched_at"), "payload",
-                          F.lit("stored").alias("source"))
-            .unionByName(downloads.withColumn("source", F.lit("fetched"))))
-    cand = validated(cand.withColumn("issue_no", number_of("request_key")), cfg)
-    pick = F.struct("payload", "usable", "source")
-    is_stored, is_fetched = F.col("source") == "stored", F.col("source") == "fetched"
-    latest_first = F.struct((-F.unix_micros("fetched_at")).alias("t"), (-F.col("attempt")).alias("a"), "payload")
-    earliest = F.struct("fetched_at", "attempt", "payload")
-    agg = cand.groupBy("request_key").agg(
-        F.min_by(pick, F.when(is_stored & F.col("usable"), F.lit(0))).alias("stored_usable"),
-        F.min_by(pick, F.when(is_fetched & F.col("usable"), earliest)).alias("first_usable"),
-        F.min_by(pick, F.when(is_fetched, latest_first)).alias("latest"),
-        F.min_by(pick, F.when(is_stored, F.lit(0))).alias("stored_any"))
-    chosen = F.coalesce("stored_usable", "first_usable", "latest", "stored_any")
-    return agg.select("request_key", number_of("request_key").alias("issue_no"),
-                      chosen["payload"].alias("payload"), chosen["source"].alias("source"),
-                      chosen["usable"].alias("usable"))
+    return choose(stored_side(stored, cfg), fetched_side(fetched, cfg))
