@@ -197,8 +197,15 @@ def _reasons_sql(cfg: MigrationConfig) -> str:
 
 # ---------------------------------------------------------------- operators
 def parse_responses(snapshot: DataFrame) -> DataFrame:
-    """Add ``v``, the payload parsed once as VARIANT (null when it is not JSON)."""
-    return snapshot.withColumn("v", F.try_parse_json(F.col("payload")))
+    """Add ``v``, the payload parsed once as VARIANT (null when it is not JSON).
+
+    ``v`` is the output of a one-row generator rather than a projection: the
+    optimizer would otherwise push any later filter on a derived column (such
+    as ``usable``) below the parse and substitute the parse into every one of
+    its many references, parsing each payload dozens of times.
+    """
+    parsed = F.inline(F.array(F.struct(F.try_parse_json(F.col("payload")).alias("v"))))
+    return snapshot.select("*", parsed)
 
 
 def _state(cfg: MigrationConfig) -> Column:
@@ -266,13 +273,25 @@ def _users(arr: Column) -> Column:
     return F.transform(arr, _user)
 
 
+STATUS_COLUMNS = ("state", "error_text", "reasons", "usable")
+
+
 def decode_fields(valid: DataFrame) -> DataFrame:
     """Typed columns of every response that decodes (state 'ok', no reasons).
 
     Defaults follow the export: absent version, comment and attachment lists
     are empty; an incomplete assignee counts as unassigned.
     """
-    ok = valid.where((F.col("state") == "ok") & (F.size("reasons") == 0))
+    return decode_columns(valid).where(F.col("decodes")).drop(*STATUS_COLUMNS, "decodes")
+
+
+def decode_columns(valid: DataFrame) -> DataFrame:
+    """Every stored response with its status columns and, where it decodes, its typed fields.
+
+    One pass over the parsed payloads gives both the status of every number
+    and the decoded issues, so a plan that needs both parses each payload once.
+    """
+    ok = valid.withColumn("decodes", (F.col("state") == "ok") & (F.size("reasons") == 0))
     fx = F.expr(f"try_variant_get(v, '$.fields', '{FIELDS_T}')")
     desc = F.expr(_field("description"))
     assignee_ok = F.expr(f"{_is_object(_field('assignee'))} AND {_user_ok(_field('assignee'))}")
@@ -281,8 +300,8 @@ def decode_fields(valid: DataFrame) -> DataFrame:
     cc_ok = F.expr(f"coalesce(forall({_array(_field('customfield_10005'))}, e -> {_user_ok('e')}), false)")
     res = F.expr(f"try_variant_get(v, '$.fields.resolution.name', 'string')")
     return ok.select(
-        "request_key", "issue_no",
-        F.expr("variant_get(v, '$.key', 'string')").alias("issue_key"),
+        "request_key", "issue_no", *STATUS_COLUMNS, "decodes",
+        F.expr("try_variant_get(v, '$.key', 'string')").alias("issue_key"),
         F.expr(f"{_field('summary')} IS NOT NULL").alias("has_summary"),
         F.when(desc.isNull(), "absent").when(F.expr(f"is_variant_null({_field('description')})"), "null")
         .otherwise("text").alias("description_state"),
@@ -290,7 +309,7 @@ def decode_fields(valid: DataFrame) -> DataFrame:
         F.expr(f"{_is_str(_field('description'))}").alias("description_is_text"),
         F.expr(f"{_is_str(_field('environment'))}").alias("environment_is_text"),
     ).select(
-        "request_key", "issue_no", "issue_key",
+        "request_key", "issue_no", *STATUS_COLUMNS, "decodes", "issue_key",
         F.when(F.col("has_summary"), F.col("f.summary")).otherwise(F.lit("(This issues was deleted.)")).alias("summary"),
         F.when(F.col("description_is_text"), F.col("f.description")).alias("description"),
         "description_state",
@@ -357,40 +376,14 @@ def number_range(spark: SparkSession, snapshot: DataFrame, lo=None, hi=None) ->
     return lo, hi
 
 
-def statuses(valid: DataFrame) -> DataFrame:
-    """Per stored number: status (live, deleted, unresolved), unresolved reason and moved flag."""
-    return valid.select(
-        "issue_no", "state",
-        F.when(F.col("usable") & (F.col("state") == "ok"), "live")
-        .when(F.col("state") == "deleted", "deleted").otherwise("unresolved").alias("status"),
+def statuses(columns: DataFrame) -> DataFrame:
+    """Per stored number (from :func:`decode_columns`): status (live, deleted, unresolved),
+    the unresolved reason and the key the response names."""
+    return columns.select(
+        "request_key", "issue_no", "state", "error_text", "reasons",
+        F.when(F.col("decodes"), "live").when(F.col("state") == "deleted", "deleted")
+        .otherwise("unresolved").alias("status"),
         F.when(F.col("state") == "ok", F.when(F.size("reasons") > 0, "rejected"))
         .otherwise(F.when(F.col("state") != "deleted", F.col("state"))).alias("unresolved_reason"),
-        F.expr("variant_get(v, '$.key', 'string')").alias("response_key"),
+        F.col("issue_key").alias("response_key"),
     )
-
-
-def gap_fill(spark: SparkSession, snapshot: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG,
-             lo=None, hi=None, valid: DataFrame | None = None) -> DataFrame:
-    """Exactly one row per number LO..HI: live, deleted or unresolved, and whether it moved."""
-    lo, hi = number_range(spark, snapshot, lo, hi)
-    valid = validated(snapshot, cfg) if valid is None else valid
-    numbers = spark.range(lo, hi + 1).withColumnRenamed("id", "issue_no")
-    request_key = F.concat(F.lit(cfg.key_prefix), F.col("issue_no").cast("string"))
-    st = statuses(valid)
-    status = F.coalesce("status", F.lit("unresolved"))
-    return (numbers.join(st, "issue_no", "left")
-            .select("issue_no", request_key.alias("request_key"), status.alias("status"),
-                    F.coalesce((F.col("status") == "live") & (F.col("response_key") != request_key),
-                               F.lit(False)).alias("is_moved"),
-                    F.when(status == "unresolved",
-                           F.coalesce("unresolved_reason", F.lit("missing"))).alias("reason")))
-
-
-def fetch_worklist(spark: SparkSession, snapshot: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG,
-                   lo=None, hi=None, valid: DataFrame | None = None) -> DataFrame:
-    """Numbers with no usable stored response, with the reason and the download URL."""
-    gaps = gap_fill(spark, snapshot, cfg, lo, hi, valid)
-    url = F.concat(F.lit(f"{cfg.base_url}/rest/api/latest/issue/"), F.col("request_key"),
-                   F.lit("?expand=changelog"))
-    return (gaps.where(F.col("status") == "unresolved")
-            .select("issue_no", "request_key", "reason", url.alias("url")))

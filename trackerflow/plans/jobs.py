@@ -152,22 +152,21 @@ def validate_snapshot(spark: SparkSession, folder: str, out: str | None = None)
     """Disposition of every stored response; quarantined ones are written with their reasons."""
     t = Tables(spark, folder)
     path = _out(spark, out, "validation")
-    v = t.valid.select(
-        "request_key", "issue_no", "state", "payload",
-        F.array_sort(F.array_distinct("reasons")).alias("reasons"))
-    disposition = (F.when((F.col("state") == "ok") & (F.size("reasons") == 0), "decoded")
+    reasons = F.array_sort(F.array_distinct("reasons"))
+    disposition = (F.when(F.col("status") == "live", "decoded")
                    .when(F.col("state") == "deleted", "tombstone").otherwise("quarantined"))
-    first = F.get("reasons", 0)
-    out_df = v.select(
-        "request_key", "issue_no", "state", F.size("reasons").cast("bigint").alias("n_reasons"),
+    first = F.get(reasons, 0)
+    out_df = t.status.select(
+        "request_key", "issue_no", "state", F.size(reasons).cast("bigint").alias("n_reasons"),
         disposition.alias("disposition"),
         F.when(first.isNotNull(), F.concat(first["field"], F.lit(":"), first["reason"])).alias("first_reason"),
-        "payload", "reasons")
+        reasons.alias("reasons"))
     out_df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
-    written.where(F.col("disposition") == "quarantined").write.mode("errorifexists").parquet(
-        path.rstrip("/") + "-quarantine")
-    return written.drop("payload", "reasons")
+    (written.where(F.col("disposition") == "quarantined")
+     .join(t.snapshot.select("request_key", "payload"), "request_key")
+     .write.mode("errorifexists").parquet(path.rstrip("/") + "-quarantine"))
+    return written.drop("reasons")
 
 
 # ---------------------------------------------------------------- upload upkeep

@@ -24,7 +24,8 @@ from trackerflow.plans.tables import Tables
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)
+    """The folder's tables; the decoded snapshot is written once and shared by all branches."""
+    return Tables(spark, folder, materialize=True)
 
 
 # ---------------------------------------------------------------- ingest

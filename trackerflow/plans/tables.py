@@ -68,19 +68,27 @@ class Tables:
         """Snapshot rows with the parsed payload, state, reasons and usable flag."""
         return G.validated(self.snapshot, self.cfg)
 
+    @cached_property
+    def columns(self) -> DataFrame:
+        """Every stored response with its status and, where it decodes, its typed fields."""
+        return self._keep(G.decode_columns(self.valid))
+
     @cached_property
     def status(self) -> DataFrame:
-        """Per stored response: state, reasons and the gap-fill status, without the payload."""
-        st = G.statuses(self.valid)
-        out = self.valid.select("request_key", "issue_no", "state", "error_text", "reasons").join(
-            st.select("issue_no", "status", "unresolved_reason", "response_key"), "issue_no")
-        return self._keep(out, "status")
+        """Per stored response: state, reasons, gap-fill status and the key it names."""
+        return G.statuses(self.columns)
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return self._keep(G.decode_fields(self.valid), "decoded")
+        return self.columns.where(F.col("decodes")).drop(*G.STATUS_COLUMNS, "decodes")
+
+    @cached_property
+    def deleted(self) -> DataFrame:
+        """Stored responses that confirm a deletion (the tombstones)."""
+        return self.status.where(F.col("state") == "deleted").select("issue_no", "state")
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to the shared checkpoint folder when materializing."""
         if not self.materialize:
             return df
         shared_dir(self.spark)
@@ -175,7 +183,7 @@ class Tables:
     # ----------------------------------------------------------- corpus
     @cached_property
     def corpus(self) -> DataFrame:
-        return C.body_corpus(self.decoded, self.valid.where(F.col("state") == "deleted"))
+        return C.body_corpus(self.decoded, self.deleted)
 
     @cached_property
     def converted(self) -> DataFrame:
@@ -184,7 +192,7 @@ class Tables:
     # ----------------------------------------------------------- export
     @cached_property
     def header(self) -> DataFrame:
-        return X.issue_header(self.decoded, self.valid.where(F.col("state") == "deleted"), self.user_map,
+        return X.issue_header(self.decoded, self.deleted, self.user_map,
                               self.assignees, self.milestones, self.cfg)
 
     @cached_property

@@ -25,8 +25,12 @@ def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if not os.path.isdir(source.removeprefix("file:")) and not any(ch in source for ch in "*?["):
-        reader = reader.option("basePath", os.path.dirname(source.rstrip("/")))
+    if not os.path.isdir(source.removeprefix("file:")) and not any(ch in source for ch in "*?[{"):
+        # a single file: address it as a one-name glob under its folder, which
+        # then serves as the base path of the (unpartitioned) source
+        folder, name = os.path.split(source.rstrip("/"))
+        reader = reader.option("basePath", folder)
+        source = os.path.join(folder, "{" + name + "}")
     return reader.parquet(source)
 
 
