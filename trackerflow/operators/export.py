@@ -18,7 +18,6 @@ from trackerflow.operators import corpus as C
 from trackerflow.operators import entities as E
 from trackerflow.operators.labels import final_labels
 
-EPOCH_TS = F.to_timestamp(F.lit(EPOCH))
 
 
 class UnresolvedRange(Exception):
@@ -53,9 +52,10 @@ def issue_header(decoded: DataFrame, valid: DataFrame, user_map: DataFrame, assi
                 F.coalesce(F.col("body_md"), F.concat(F.lit("(No description for "), F.col("issue_key"),
                                                       F.lit(".)"))).alias("body"),
                 "created_at", "closed_at", "updated_at", "assignee", "milestone", "closed", "labels"))
+    epoch = F.to_timestamp(F.lit(EPOCH))
     tomb = valid.where(F.col("state") == "deleted").select(
         "issue_no", F.lit("(Issue was deleted)").alias("title"), F.lit(C.WASTEBASKET).alias("body"),
-        EPOCH_TS.alias("created_at"), EPOCH_TS.alias("closed_at"), EPOCH_TS.alias("updated_at"),
+        epoch.alias("created_at"), epoch.alias("closed_at"), epoch.alias("updated_at"),
         F.lit(None).cast("string").alias("assignee"), F.lit(None).cast("int").alias("milestone"),
         F.lit(True).alias("closed"), F.array().cast("array<string>").alias("labels"))
     return live.unionByName(tomb)

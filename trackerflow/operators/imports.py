@@ -113,12 +113,17 @@ def rate_limit_windows(rates: DataFrame) -> DataFrame:
 
 
 def resume_point(reconciled: DataFrame, lo: int, hi: int) -> DataFrame:
-    """The next export range after a stopped upload (one row)."""
+    """The next export range after a stopped upload (one row).
+
+    resume_from is the smallest number not confirmed imported; n_done counts
+    the exported numbers below it (all imported, as the upload runs in order).
+    """
+    first = reconciled.agg(F.min(F.when(F.col("outcome") != "imported", F.col("issue_no")))).first()[0]
+    done = F.col("issue_no") < F.lit(first) if first is not None else F.lit(True)
     agg = reconciled.agg(
-        F.min(F.when(F.col("outcome") != "imported", F.col("issue_no"))).alias("resume_from"),
+        F.count(F.when(done, F.lit(1))).alias("n_done"),
         F.min(F.when(F.col("outcome").isin("failed", "timed_out"), F.col("issue_no"))).alias("failed_at"))
-    r = F.col("resume_from")
+    r = F.lit(first).cast("bigint")
     return agg.select(
-        r.alias("resume_from"), (r - 1).alias("from_pos"),
-        F.coalesce(r - F.lit(lo), F.lit(hi - lo + 1)).cast("bigint").alias("n_done"),
+        r.alias("resume_from"), (r - 1).alias("from_pos"), F.col("n_done").cast("bigint").alias("n_done"),
         F.coalesce(F.lit(hi) - r + 1, F.lit(0)).cast("bigint").alias("n_left"), "failed_at")
