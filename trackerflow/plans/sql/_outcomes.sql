@@ -3,13 +3,16 @@ log_rows AS (
   SELECT DISTINCT issue_no, attempt, logged_at, payload, list_sort(map_entries(headers))::VARCHAR AS h
   FROM import_log WHERE attempt BETWEEN 0 AND 40
 ),
+log_json AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM log_rows
+),
 log_read AS (
   SELECT *,
-    coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.status') = 'VARCHAR'
-             AND json_type(payload, '$.url') = 'VARCHAR', false) AS readable,
-    CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.status') END AS status,
-    CASE WHEN json_valid(payload) THEN try_cast(json_extract_string(payload, '$.id') AS BIGINT) END AS import_id
-  FROM log_rows
+    coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.status') = 'VARCHAR'
+             AND json_type(j, '$.url') = 'VARCHAR', false) AS readable,
+    json_extract_string(j, '$.status') AS status,
+    try_cast(json_extract_string(j, '$.id') AS BIGINT) AS import_id
+  FROM log_json
 ),
 outcomes AS (
   SELECT issue_no,
