@@ -24,17 +24,19 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that setting is
-    missing (a local session) a fresh folder is made and recorded there.
+    It is the session's ``spark.checkpoint.dir``.  Only when the session names
+    none (a local run) a fresh folder is made and used as the checkpoint
+    folder of the context.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="trackerflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="trackerflow-"))
+    return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
