@@ -42,7 +42,9 @@ def _get(base: str, path: str) -> str:
 
 
 def _field(name: str) -> str:
-    return _get("v", f"$.fields.{name}")
+    # a lookup in the fields map, which holds each member once; a path lookup
+    # on the whole response would copy the member's subtree on every call
+    return f"try_element_at(fmap, '{name}')"
 
 
 def _kind(x: str) -> str:
@@ -204,8 +206,7 @@ def parse_responses(snapshot: DataFrame) -> DataFrame:
     as ``usable``) below the parse and substitute the parse into every one of
     its many references, parsing each payload dozens of times.
     """
-    parsed = F.inline(F.array(F.struct(F.try_parse_json(F.col("payload")).alias("v"))))
-    return snapshot.select("*", parsed)
+    return _once(snapshot, "v", F.try_parse_json(F.col("payload")))
 
 
 def _state(cfg: MigrationConfig) -> Column:
@@ -233,13 +234,24 @@ def classify(parsed: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFr
     return parsed.withColumn("state", _state(cfg)).withColumn("error_text", _error_text())
 
 
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    The value comes out of a one-row generator, so a later filter on a
+    column derived from it cannot be pushed below it and evaluate the
+    expression again at each reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
 def with_reasons(classified: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add ``reasons``: every decoding failure of an 'ok' response (empty otherwise)."""
+    """Add ``fmap`` (the fields object as a map, for 'ok' responses) and ``reasons``:
+    every decoding failure of an 'ok' response (empty otherwise)."""
     fmap = F.expr("try_variant_get(v, '$.fields', 'map<string,variant>')")
-    return (classified.withColumn("fmap", F.when(F.col("state") == "ok", fmap))
-            .withColumn("reasons", F.when(F.col("state") == "ok", F.expr(_reasons_sql(cfg)))
-                        .otherwise(F.expr("array()").cast("array<struct<field:string,reason:string>>")))
-            .drop("fmap"))
+    with_map = _once(classified, "fmap", F.when(F.col("state") == "ok", fmap))
+    reasons = (F.when(F.col("state") == "ok", F.expr(_reasons_sql(cfg)))
+               .otherwise(F.expr("array()").cast("array<struct<field:string,reason:string>>")))
+    return _once(with_map, "reasons", reasons)
 
 
 def validated(snapshot: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
