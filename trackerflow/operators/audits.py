@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions.ordering import number_rows
-from trackerflow.session import broadcast_if_small, shared_dir
+from trackerflow.session import shared_dir
 
 
 def _count_if(cond) -> F.Column:
@@ -53,8 +53,7 @@ def unmapped_users(identity: DataFrame, users: DataFrame) -> DataFrame:
 
 def team_gaps(decoded: DataFrame, identity: DataFrame, team: DataFrame) -> DataFrame:
     """Mapped assignees dropped because their login is not in the team."""
-    members = broadcast_if_small(team.select("login").distinct())
-    mapped = identity.where(F.col("login").isNotNull()).join(members, "login", "left_anti").select(
+    mapped = identity.where(F.col("login").isNotNull()).join(team.select("login"), "login", "left_anti").select(
         F.col("self").alias("a_self"), "login", "name")
     assigned = decoded.where(F.col("assignee").isNotNull()).select(
         "issue_no", F.col("assignee.self").alias("a_self"))
@@ -88,7 +87,7 @@ def milestone_coverage(assigned: DataFrame, titles: DataFrame, scan: DataFrame)
     per_title = (assigned.where(F.col("first_title").isNotNull())
                  .groupBy(F.col("first_title").alias("title"))
                  .agg(F.count(F.lit(1)).alias("n_issues"), F.min("milestone").alias("milestone")))
-    configured = broadcast_if_small(titles.select("title").distinct().withColumn("configured", F.lit(True)))
+    configured = titles.select("title").distinct().withColumn("configured", F.lit(True))
     numbers = scan.where(F.col("title").isNotNull()).groupBy("title").agg(F.count(F.lit(1)).alias("n_numbers"))
     return (per_title.join(configured, "title", "left").join(numbers, "title", "left")
             .select("title", "n_issues", F.coalesce("configured", F.lit(False)).alias("configured"),

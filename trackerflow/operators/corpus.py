@@ -20,7 +20,6 @@ from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions import markup
 from trackerflow.functions.markup import MarkupConverter, allow_deep_nesting
 from trackerflow.functions.ordering import number_rows
-from trackerflow.session import broadcast_if_small
 
 WASTEBASKET = ":wastebasket:"
 KEY = ["issue_no", "kind", "pos"]
@@ -83,8 +82,7 @@ def mention_logins(bodies: DataFrame, user_map: DataFrame, key: list) -> DataFra
     """Per body (by ``key``) that mentions mapped users: map of mentioned name -> login."""
     names = bodies.select(*key, F.explode(F.array_distinct(
         F.regexp_extract_all("body", F.lit(MENTION_NAME), 1))).alias("name"))
-    users = broadcast_if_small(user_map.select("name", "login"))
-    return (names.join(users, "name")
+    return (names.join(user_map.select("name", "login"), "name")
             .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("name", "login"))).alias("logins")))
 
 
@@ -118,8 +116,7 @@ def mention_audit(corpus: DataFrame, user_map: DataFrame) -> DataFrame:
     occ = corpus.select(*KEY, F.explode(F.regexp_extract_all("body", F.lit(MENTION), 1)).alias("name"))
     per_body = occ.groupBy("name", *KEY).agg(F.count(F.lit(1)).alias("n"))
     counts = per_body.groupBy("name").agg(F.sum("n").alias("n_mentions"), F.count(F.lit(1)).alias("n_bodies"))
-    users = broadcast_if_small(user_map.select("name", "login"))
-    return (counts.join(users, "name", "left")
+    return (counts.join(user_map.select("name", "login"), "name", "left")
             .select("name", "n_mentions", "n_bodies", F.col("login").isNotNull().alias("mapped"), "login"))
 
 

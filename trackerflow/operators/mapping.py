@@ -1,10 +1,11 @@
 """Lookups from source entities to the target tracker: logins, assignees,
 milestones, and the recorded voter, watcher and group responses.
 
-Input lookup tables (user map, team, milestone listing) are joined with a
-size-checked broadcast hint and fall back to a shuffle join beyond the bound.
-Joins with derived tables carry no hint: adaptive execution measures them at
-run time and broadcasts only what it has measured to be small.
+The lookup tables (user map, team, first milestone per title) come in
+already prepared by the caller: :class:`trackerflow.plans.tables.Tables`
+hints a broadcast only behind a row-count check and otherwise leaves them to a
+shuffle join.  Joins with derived tables carry no hint: adaptive execution
+measures them at run time and broadcasts only what it measured to be small.
 """
 
 from __future__ import annotations
@@ -14,22 +15,20 @@ from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions.columns import user_display, version_title
-from trackerflow.session import broadcast_if_small
 
 USER_FIELDS = ("self", "name", "displayName")
 
 
 def user_identity(users: DataFrame, user_map: DataFrame) -> DataFrame:
     """Per distinct user: the target login (exact name match) and the display text of payloads."""
-    logins = broadcast_if_small(user_map.select("name", "login"))
-    return (users.join(logins, "name", "left")
+    return (users.join(user_map.select("name", "login"), "name", "left")
             .select("self", "name", "display_name", "login",
                     user_display(F.col("name"), F.col("display_name"), F.col("login")).alias("display")))
 
 
 def assignee_resolve(decoded: DataFrame, identity: DataFrame, team: DataFrame) -> DataFrame:
     """Assignee login when mapped and in the team; otherwise a provenance line naming them."""
-    members = broadcast_if_small(team.select(F.col("login").alias("team_login")).distinct())
+    members = team.select(F.col("login").alias("team_login"))
     ident = identity.select(F.col("self").alias("a_self"), "login", "display")
     ident = ident.join(members, ident["login"] == members["team_login"], "left")
     resolved = (decoded.select("issue_no", F.col("assignee.self").alias("a_self"))
@@ -48,11 +47,14 @@ def first_milestones(scan: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_numbers")))
 
 
-def milestone_assign(decoded: DataFrame, scan: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Milestone number of each issue from the title of its first fix version."""
+def milestone_assign(decoded: DataFrame, first_ms: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Milestone number of each issue from the title of its first fix version.
+
+    ``first_ms`` is :func:`first_milestones` of the target's listing.
+    """
     first = decoded.select("issue_no", version_title(F.get("fix_versions", 0)["name"], cfg.version_prefix)
                            .alias("first_title"))
-    ms = broadcast_if_small(first_milestones(scan).select(F.col("title").alias("first_title"), "milestone"))
+    ms = first_ms.select(F.col("title").alias("first_title"), "milestone")
     return first.join(ms, "first_title", "left").select("issue_no", "first_title", "milestone")
 
 

@@ -26,7 +26,7 @@ from trackerflow.operators import imports as I
 from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
 from trackerflow.operators import mapping as M
-from trackerflow.session import prepare, shared_dir
+from trackerflow.session import broadcast_if_small, prepare, shared_dir
 from trackerflow.sources.milestones import milestone_scan
 from trackerflow.sources.tables import Inputs
 
@@ -52,11 +52,13 @@ class Tables:
 
     @cached_property
     def user_map(self) -> DataFrame:
-        return self.inputs.user_map
+        """Source name -> target login; broadcast when its size is checked to be small."""
+        return broadcast_if_small(self.inputs.user_map.select("name", "login"))
 
     @cached_property
     def team(self) -> DataFrame:
-        return self.inputs.team_members
+        """Distinct target logins allowed as assignees; broadcast behind the same check."""
+        return broadcast_if_small(self.inputs.team_members.select("login").distinct())
 
     @cached_property
     def import_log(self) -> DataFrame:
@@ -167,9 +169,14 @@ class Tables:
     def assignees(self) -> DataFrame:
         return M.assignee_resolve(self.decoded, self.identity, self.team)
 
+    @cached_property
+    def first_milestones(self) -> DataFrame:
+        """Per listed title, the first milestone number; broadcast behind a size check."""
+        return broadcast_if_small(M.first_milestones(self.milestone_scan))
+
     @cached_property
     def milestones(self) -> DataFrame:
-        return M.milestone_assign(self.decoded, self.milestone_scan, self.cfg)
+        return M.milestone_assign(self.decoded, self.first_milestones, self.cfg)
 
     @cached_property
     def milestone_catalog(self) -> DataFrame:
