@@ -28,7 +28,7 @@ LONE_BRACES = r"(?m)^\s*(\{\{|\}\})\s*$"
 # Names that may be mentioned as [~name]: everything up to white space or ']'.
 MENTION_NAME = r"\[~[\p{javaWhitespace}&&[^\n]]*([^\p{javaWhitespace}\]]+)"
 # A mention as counted by the audit: '[~', spaces or tabs, a name, spaces or tabs, ']'.
-MENTION = r"\[~[ \t]*([^\s\]]+)[ \t]*\]"
+MENTION = r"\[~[ \t]*([^ \t\n\x0B\f\r\]]+)[ \t]*\]"
 
 
 def body_corpus(decoded: DataFrame, valid: DataFrame) -> DataFrame:
