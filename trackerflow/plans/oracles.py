@@ -5,7 +5,8 @@ Each statement sits in ``sql/<query>.sql`` beside this module, named for the
 query whose result it states.  Files whose names start with ``_`` hold shared
 common-table expressions; a statement whose first line reads
 ``-- with: _a, _b`` is run with those expressions in front of it (a statement
-that adds expressions of its own continues the list with a leading comma).
+that adds expressions of its own continues the list with a leading comma;
+``-- with recursive:`` allows a recursive one).
 The statements are independent checks of the DataFrame plans: the tests run
 them in DuckDB over the same Parquet tables and compare the rows.
 """
@@ -30,14 +31,13 @@ def compose(name: str) -> str:
     """The full statement of query ``name``, with the shared expressions it names."""
     text = _read(f"{name}.sql")
     first = text.splitlines()[0] if text else ""
-    if not first.startswith("-- with:"):
+    recursive = first.startswith("-- with recursive:")
+    if not (first.startswith("-- with:") or recursive):
         return text
-    parts = [p.strip() for p in first[len("-- with:"):].split(",") if p.strip()]
+    parts = [p.strip() for p in first.split(":", 1)[1].split(",") if p.strip()]
     shared = ",\n".join(_strip_comments(_read(f"{p}.sql")) for p in parts)
-    body = _strip_comments(text)
-    if body.startswith(","):
-        return "WITH " + shared + "\n" + body
-    return "WITH " + shared + "\n" + body
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + shared + "\n" + _strip_comments(text)
 
 
 def oracle_queries() -> dict[str, str]:
