@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A lookup table is broadcast only while it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
+# A lookup table is broadcast only while it has at most this many rows (the
+# lookups are narrow: name -> login, a login, title -> number; half a million
+# rows stay within tens of MB per executor).  Beyond it the join shuffles and
+# adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
