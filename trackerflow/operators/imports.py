@@ -69,7 +69,10 @@ def import_failures(reconciled: DataFrame) -> DataFrame:
     failed = reconciled.where(F.col("outcome") == "failed").select(
         "issue_no", "deciding_payload",
         F.expr("try_variant_get(try_parse_json(deciding_payload), '$.errors', 'array<variant>')").alias("errs"))
-    member = lambda m: F.expr(f"try_variant_get(e, '$.{m}', 'string')")
+
+    def member(m: str):
+        return F.expr(f"try_variant_get(e, '$.{m}', 'string')")
+
     with_errors = failed.where(F.size("errs") > 0).select(
         "issue_no", F.posexplode("errs").alias("pos", "e")).select(
         "issue_no", "pos", member("resource").alias("resource"), member("field").alias("field"),
