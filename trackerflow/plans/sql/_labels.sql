@@ -45,9 +45,9 @@ candidates AS (
     list_filter(list_transform(coalesce(json_extract_string(f, '$.fixVersions[*].name'), []),
                 lambda v: CASE WHEN v = 'macro-paradise' THEN 'macro-paradise' END), lambda x: x IS NOT NULL)
       AS fix_version_labels,
-    list_concat(coalesce(json_extract_string(f, '$.labels[*]'), []),
-                CASE WHEN json_type(f, '$.environment') = 'VARCHAR'
-                     THEN string_split(json_extract_string(f, '$.environment'), ' ') ELSE [] END) AS text_labels,
+    coalesce(json_extract_string(f, '$.labels[*]'), []) AS own_labels,
+    CASE WHEN json_type(f, '$.environment') = 'VARCHAR'
+         THEN string_split(json_extract_string(f, '$.environment'), ' ') ELSE [] END AS env_words,
     rewrite, allowed
   FROM live, rules
 ),
@@ -55,7 +55,7 @@ finals AS (
   SELECT issue_no,
     list_filter(list_transform(
       list_concat(list_filter([type_label, priority_label, resolution_label], lambda x: x IS NOT NULL),
-                  component_labels, fix_version_labels, text_labels),
+                  component_labels, fix_version_labels, own_labels, env_words),
       lambda x: coalesce(rewrite[x], x)), lambda x: list_contains(allowed, x)) AS labels
   FROM candidates
 ),
