@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.fixtures import CFG, write_tables
 from trackerflow.config import ALLOWED_LABELS
 from trackerflow.operators.export import UnresolvedRange, export_slice, payload_sink
 from trackerflow.operators.labels import label_frequency
@@ -85,3 +86,10 @@ def test_flagship_plan_has_no_cartesian_product_and_one_python_step(spark, data_
     plan = queries.issue_export(spark, small(data_dir))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_empty_snapshot_gives_empty_results(spark, scratch):
+    t = Tables(spark, write_tables(spark, scratch, []), cfg=CFG)
+    assert t.gaps.count() == 0
+    assert t.payloads.count() == 0
+    assert label_frequency(t.labels).count() == 0

@@ -43,8 +43,7 @@ def payload_sink(spark: SparkSession, folder: str, start: int = 0, stop: int | N
     """Write the payloads of numbers start < n <= stop (default: the whole range) as ordered
     JSON lines.  Refuses a range holding an unresolved number, writing nothing."""
     t = Tables(spark, folder, materialize=True)
-    lo, hi = t.bounds
-    stop = hi if stop is None else stop
+    stop = (t.bounds[1] or 0) if stop is None else stop
     return X.payload_sink(spark, t.payloads, t.gaps, start, stop, _out(spark, out, "payloads"))
 
 
@@ -174,7 +173,7 @@ def resume_export(spark: SparkSession, folder: str) -> DataFrame:
     """The next export range after a stopped upload."""
     t = Tables(spark, folder)
     lo, hi = t.bounds
-    return I.resume_point(t.reconciled, lo, hi)
+    return I.resume_point(t.reconciled, lo or 1, hi or 0)
 
 
 def payload_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def worklist(t: Tables) -> DataFrame:
 def export_slice(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
     """Positions [start, stop) in number order; by default the whole range."""
     t = tables(spark, folder)
-    stop = t.bounds[1] if stop is None else stop
+    stop = (t.bounds[1] or 0) if stop is None else stop
     return X.export_slice(t.gaps, start, stop)
 
 

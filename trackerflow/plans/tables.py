@@ -103,6 +103,8 @@ class Tables:
     @cached_property
     def gaps(self) -> DataFrame:
         lo, hi = self.bounds
+        if lo is None:  # an empty snapshot has an empty range
+            lo, hi = 1, 0
         numbers = self.spark.range(lo, hi + 1).withColumnRenamed("id", "issue_no")
         request_key = F.concat(F.lit(self.cfg.key_prefix), F.col("issue_no").cast("string"))
         st = self.status.select("issue_no", "status", "unresolved_reason", "response_key")
