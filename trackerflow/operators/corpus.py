@@ -20,8 +20,8 @@ from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions import markup
 from trackerflow.functions.markup import MarkupConverter, allow_deep_nesting
 from trackerflow.functions.ordering import number_rows
+from trackerflow.operators.ingest import WASTEBASKET
 
-WASTEBASKET = ":wastebasket:"
 KEY = ["issue_no", "kind", "pos"]
 # A line holding only '{{' or '}}' (with surrounding blank space) is meant as a code fence.
 LONE_BRACES = r"(?m)^\s*(\{\{|\}\})\s*$"

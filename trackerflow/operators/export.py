@@ -148,13 +148,6 @@ def unresolved_in(gaps: DataFrame, start: int, stop: int, limit: int = 1000) ->
     return [r["issue_no"] for r in rows]
 
 
-def exportable_stop(gaps: DataFrame, start: int, stop: int) -> int:
-    """The end of the longest range from ``start`` that holds no unresolved number."""
-    first = (gaps.where((F.col("issue_no") > start) & (F.col("issue_no") <= stop)
-                        & (F.col("status") == "unresolved")).agg(F.min("issue_no")).first()[0])
-    return stop if first is None else first - 1
-
-
 def payload_sink(spark: SparkSession, payloads: DataFrame, gaps: DataFrame, start: int, stop: int,
                  path: str, partitions: int | None = None) -> DataFrame:
     """Write the payloads of numbers start < n <= stop as ordered JSON lines under ``path``.

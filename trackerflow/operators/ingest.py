@@ -356,11 +356,6 @@ def decode_columns(valid: DataFrame) -> DataFrame:
         "attachments_raw", lambda a: a.withField("author", _user(a["author"])))).drop("attachments_raw")
 
 
-def issue_decode(snapshot: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Decoded issues: one row per stored response that is 'ok' and has no reject reason."""
-    return decode_fields(validated(snapshot, cfg))
-
-
 WASTEBASKET = ":wastebasket:"
 
 

@@ -136,7 +136,14 @@ class Tables:
 
     @cached_property
     def people(self) -> DataFrame:
-        return X.identities(self.user_dim, self.identity)
+        """Per user: winning name, display name, email and payload display text.
+
+        Comments and issues join it by author, editor and reporter, keys that
+        are heavily skewed (one account writes a tenth of the comments), so it
+        is broadcast when its row count is within the bound: the comments are
+        then never shuffled by user at all.
+        """
+        return broadcast_if_small(X.identities(self.user_dim, self.identity))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -206,7 +213,8 @@ class Tables:
 
     @cached_property
     def provenance(self) -> DataFrame:
-        return X.provenance_comment(self.decoded, self.versions, self.version_dim, self.people,
+        titles = broadcast_if_small(self.version_dim.select("self", "title"))
+        return X.provenance_comment(self.decoded, self.versions, titles, self.people,
                                     self.assignees, self.cfg)
 
     @cached_property
