@@ -26,13 +26,20 @@ def user_identity(users: DataFrame, user_map: DataFrame) -> DataFrame:
                     user_display(F.col("name"), F.col("display_name"), F.col("login")).alias("display")))
 
 
-def assignee_resolve(decoded: DataFrame, identity: DataFrame, team: DataFrame) -> DataFrame:
-    """Assignee login when mapped and in the team; otherwise a provenance line naming them."""
+def assignee_logins(identity: DataFrame, team: DataFrame) -> DataFrame:
+    """Per user self: login, display text and the login again when it is in the team."""
     members = team.select(F.col("login").alias("team_login"))
     ident = identity.select(F.col("self").alias("a_self"), "login", "display")
-    ident = ident.join(members, ident["login"] == members["team_login"], "left")
+    return ident.join(members, ident["login"] == members["team_login"], "left")
+
+
+def assignee_resolve(decoded: DataFrame, logins: DataFrame) -> DataFrame:
+    """Assignee login when mapped and in the team; otherwise a provenance line naming them.
+
+    ``logins`` is :func:`assignee_logins`.
+    """
     resolved = (decoded.select("issue_no", F.col("assignee.self").alias("a_self"))
-                .join(ident, "a_self", "left"))
+                .join(logins, "a_self", "left"))
     assignee = F.when(F.col("team_login").isNotNull(), F.col("login"))
     return resolved.select(
         "issue_no", assignee.alias("assignee"),

@@ -176,7 +176,9 @@ class Tables:
 
     @cached_property
     def assignees(self) -> DataFrame:
-        return M.assignee_resolve(self.decoded, self.identity, self.team)
+        # issues join it by assignee, a skewed key: broadcast within the bound
+        logins = broadcast_if_small(M.assignee_logins(self.identity, self.team))
+        return M.assignee_resolve(self.decoded, logins)
 
     @cached_property
     def first_milestones(self) -> DataFrame:
