@@ -1,4 +1,4 @@
--- with: _responses, _issues, _users
+-- with: _stored, _responses, _issues, _users
 , assigned AS (
   SELECT i.issue_no, a.self FROM issues i LEFT JOIN user_rows_ a ON a.issue_no = i.issue_no AND a.role = 'assignee'
 ), resolved AS (

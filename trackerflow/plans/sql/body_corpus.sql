@@ -1,2 +1,2 @@
--- with: _responses, _issues
+-- with: _stored, _responses, _issues
 SELECT issue_no, kind, pos, body FROM corpus

@@ -1,4 +1,4 @@
--- with: _responses, _issues
+-- with: _stored, _responses, _issues
 , refs AS (
   SELECT issue_no, 'body' AS origin,
     unnest(regexp_extract_all(body, '(?:^|[^\p{L}\p{Nd}])KX-([0-9]+)', 1)) AS digits

@@ -1,4 +1,4 @@
--- with recursive: _responses, _issues
+-- with recursive: _stored, _responses, _issues
 , live AS (SELECT issue_no FROM numbers WHERE status = 'live'),
 pairs AS (
   SELECT e.issue_no AS a, substr(e.target_key, 4)::BIGINT AS b FROM edges e

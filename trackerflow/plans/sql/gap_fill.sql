@@ -1,2 +1,2 @@
--- with: _responses
+-- with: _stored, _responses
 SELECT issue_no, request_key, status, is_moved FROM numbers

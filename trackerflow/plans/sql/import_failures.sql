@@ -1,4 +1,4 @@
--- with: _responses, _outcomes
+-- with: _stored, _responses, _outcomes
 , failed AS (
   SELECT n.issue_no, o.decided_attempt FROM numbers n JOIN outcome o ON o.issue_no = n.issue_no
   WHERE n.status IN ('live', 'deleted') AND o.outcome = 'failed'

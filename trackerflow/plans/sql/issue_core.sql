@@ -1,4 +1,4 @@
--- with: _responses, _issues
+-- with: _stored, _responses, _issues
 SELECT issue_no, issue_key,
   CASE WHEN json_type(f, '$.summary') IS NULL THEN '(This issues was deleted.)'
        ELSE json_extract_string(f, '$.summary') END AS summary,

@@ -1,2 +1,2 @@
--- with: _responses, _labels
+-- with: _stored, _responses, _labels
 SELECT issue_no, labels FROM finals

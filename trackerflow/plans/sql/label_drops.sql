@@ -1,4 +1,4 @@
--- with: _responses, _labels
+-- with: _stored, _responses, _labels
 , tagged AS (
   SELECT issue_no, 'type' AS source, type_label AS c FROM candidates WHERE type_label IS NOT NULL
   UNION ALL SELECT issue_no, 'priority', priority_label FROM candidates WHERE priority_label IS NOT NULL

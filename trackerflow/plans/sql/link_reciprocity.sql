@@ -1,4 +1,4 @@
--- with: _responses, _issues
+-- with: _stored, _responses, _issues
 , forward AS (
   SELECT e.issue_no, e.pos, e.kind, substr(e.target_key, 4)::BIGINT AS target_no, i.issue_key AS source_key
   FROM edges e JOIN issues i ON i.issue_no = e.issue_no

@@ -1,4 +1,4 @@
--- with: _responses, _issues
+-- with: _stored, _responses, _issues
 , mentions AS (
   SELECT issue_no, kind, pos,
     unnest(regexp_extract_all(body, '\[~[ \t]*([^ \t\n\x0B\f\r\]]+)[ \t]*\]', 1)) AS name

@@ -1,4 +1,4 @@
--- with: _responses, _issues, _versions
+-- with: _stored, _responses, _issues, _versions
 , matched AS (
   SELECT t.pos, t.title, first(v.description ORDER BY v.seq) AS description,
     first(v.release_date ORDER BY v.seq) AS release_date, first(v.released ORDER BY v.seq) AS released,

@@ -1,4 +1,4 @@
--- with: _responses, _issues, _versions, _milestones
+-- with: _stored, _responses, _issues, _versions, _milestones
 SELECT t.first_title AS title, count(*) AS n_issues,
   t.first_title IN (SELECT title FROM milestone_titles) AS configured,
   min(m.milestone) AS milestone, coalesce(min(m.n_numbers), 0) AS n_numbers

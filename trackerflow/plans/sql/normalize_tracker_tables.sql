@@ -1,4 +1,4 @@
--- with: _responses, _issues, _users, _versions, _comments
+-- with: _stored, _responses, _issues, _users, _versions, _comments
 SELECT 'issues' AS table_name, count(*) AS n_rows FROM issues
 UNION ALL SELECT 'users', count(*) FROM users_
 UNION ALL SELECT 'versions', count(*) FROM version_dim_

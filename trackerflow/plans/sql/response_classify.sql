@@ -1,4 +1,4 @@
--- with: _responses
+-- with: _stored, _responses
 SELECT request_key, issue_no, state,
   CASE WHEN state IN ('deleted', 'error') AND json_type(payload, '$.errorMessages') = 'ARRAY'
         AND coalesce(list_bool_and(list_transform(json_extract(payload, '$.errorMessages[*]'),

@@ -1,4 +1,4 @@
--- with: _responses, _outcomes
+-- with: _stored, _responses, _outcomes
 , reconciled AS (
   SELECT n.issue_no, coalesce(o.outcome, 'not_sent') AS outcome
   FROM numbers n LEFT JOIN outcome o ON o.issue_no = n.issue_no

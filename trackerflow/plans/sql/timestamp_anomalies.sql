@@ -1,4 +1,4 @@
--- with: _responses, _issues, _comments
+-- with: _stored, _responses, _issues, _comments
 SELECT issue_no, 'updated_before_created' AS kind, 0 AS pos,
   trunc(epoch_us(updated - created) / 1000000)::BIGINT AS delta_seconds
 FROM issue_times WHERE updated < created

@@ -1,4 +1,4 @@
--- with: _responses, _issues, _users
+-- with: _stored, _responses, _issues, _users
 , counts AS (
   SELECT self, count(*) FILTER (WHERE role = 'reporter') AS n_reported,
     count(*) FILTER (WHERE role = 'comment_author') AS n_comments,

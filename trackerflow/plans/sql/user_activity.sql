@@ -1,4 +1,4 @@
--- with: _responses, _issues, _users, _comments
+-- with: _stored, _responses, _issues, _users, _comments
 , roles AS (
   SELECT self, count(*) FILTER (WHERE role = 'reporter') AS n_reported,
     count(*) FILTER (WHERE role = 'creator') AS n_created, count(*) FILTER (WHERE role = 'assignee') AS n_assigned,

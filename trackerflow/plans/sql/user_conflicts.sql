@@ -1,4 +1,4 @@
--- with: _responses, _issues, _users
+-- with: _stored, _responses, _issues, _users
 , variants AS (
   SELECT self, count(DISTINCT (name, display_name, email)) AS n_variants, count(*) AS n_occurrences
   FROM user_rows_ GROUP BY self

@@ -1,4 +1,4 @@
--- with: _responses, _issues, _users, _side
+-- with: _stored, _responses, _issues, _users, _side
 , member_lists AS (
   SELECT d.self, l.groups FROM users_ d JOIN first_lists l ON l.url = d.self || '&expand=groups'
   WHERE l.groups IS NOT NULL AND len(l.groups) > 0

@@ -1,4 +1,4 @@
--- with: _responses
+-- with: _stored, _responses
 SELECT s.request_key, s.issue_no, s.state, count(r.reason) AS n_reasons,
   CASE WHEN s.status = 'live' THEN 'decoded' WHEN s.state = 'deleted' THEN 'tombstone' ELSE 'quarantined' END
     AS disposition,

@@ -1,4 +1,4 @@
--- with: _responses, _issues, _side
+-- with: _stored, _responses, _issues, _side
 , wanted AS (
   SELECT issue_no, 'voter' AS kind, json_extract_string(f, '$.votes.self') AS url FROM issues
   WHERE json_type(f, '$.votes.votes') IN ('BIGINT', 'UBIGINT') AND json_extract(f, '$.votes.votes')::BIGINT <> 0
