@@ -28,6 +28,12 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder, materialize=True)
 
 
+def single(spark: SparkSession, folder: str) -> Tables:
+    """The folder's tables for a plan that reads the decoded snapshot in one branch only:
+    nothing is written, and columns the query does not use are never decoded."""
+    return Tables(spark, folder)
+
+
 # ---------------------------------------------------------------- ingest
 def response_classify(spark: SparkSession, folder: str) -> DataFrame:
     """State of every stored response: ok, deleted, error or malformed."""
@@ -43,18 +49,18 @@ def issue_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def issue_core(spark: SparkSession, folder: str) -> DataFrame:
     """Flat table of decoded issues with the documented defaults and the closed flag."""
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return G.issue_core(t.decoded, t.cfg)
 
 
 def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """One row per number of the snapshot's range: live, deleted or unresolved."""
-    return tables(spark, folder).gaps.select("issue_no", "request_key", "status", "is_moved")
+    return single(spark, folder).gaps.select("issue_no", "request_key", "status", "is_moved")
 
 
 def fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers without a usable stored response, with the reason and the download URL."""
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return worklist(t)
 
 
@@ -67,52 +73,52 @@ def worklist(t: Tables) -> DataFrame:
 
 def export_slice(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None) -> DataFrame:
     """Positions [start, stop) in number order; by default the whole range."""
-    t = tables(spark, folder)
+    t = single(spark, folder)
     stop = (t.bounds[1] or 0) if stop is None else stop
     return X.export_slice(t.gaps, start, stop)
 
 
 # ---------------------------------------------------------------- unnesting
 def user_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).users
+    return single(spark, folder).users
 
 
 def version_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).versions.select(*E.VERSION_COLUMNS)
+    return single(spark, folder).versions.select(*E.VERSION_COLUMNS)
 
 
 def comment_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).comments
+    return single(spark, folder).comments
 
 
 def attachment_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).attachments
+    return single(spark, folder).attachments
 
 
 def link_edges(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).edges
+    return single(spark, folder).edges
 
 
 def assignee_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return E.assignee_rows(tables(spark, folder).decoded)
+    return E.assignee_rows(single(spark, folder).decoded)
 
 
 # ---------------------------------------------------------------- dimensions
 def user_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).user_dim
+    return single(spark, folder).user_dim
 
 
 def version_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).version_dim.select(
+    return single(spark, folder).version_dim.select(
         "self", "name", "title", "description", "release_date", "archived", "released", "n_issues")
 
 
 def versions_in_use(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).versions_in_use
+    return single(spark, folder).versions_in_use
 
 
 def cross_refs(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return E.cross_refs(t.decoded, t.cfg)
 
 
@@ -122,35 +128,35 @@ def body_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- labels
 def labels_from_fields(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return L.labels_from_fields(t.decoded, t.cfg)
 
 
 def labels_from_lists(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return L.labels_from_lists(t.decoded, t.cfg)
 
 
 def labels_from_text(spark: SparkSession, folder: str) -> DataFrame:
-    return L.labels_from_text(tables(spark, folder).decoded)
+    return L.labels_from_text(single(spark, folder).decoded)
 
 
 def issue_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).labels
+    return single(spark, folder).labels
 
 
 def label_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return L.label_frequency(tables(spark, folder).labels)
+    return L.label_frequency(single(spark, folder).labels)
 
 
 def label_drops(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return L.label_drops(t.decoded, t.cfg)
 
 
 # ---------------------------------------------------------------- mapping
 def user_identity(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).identity
+    return single(spark, folder).identity
 
 
 def assignee_resolve(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +168,7 @@ def milestone_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def milestone_assign(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).milestones
+    return single(spark, folder).milestones
 
 
 def milestone_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +176,7 @@ def milestone_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def voters_watchers(spark: SparkSession, folder: str) -> DataFrame:
-    t = tables(spark, folder)
+    t = single(spark, folder)
     return M.voters_watchers(t.decoded, t.inputs.side_responses)
 
 
@@ -226,11 +232,11 @@ def issue_export(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- imports
 def import_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    return tables(spark, folder).reconciled.drop("deciding_payload")
+    return single(spark, folder).reconciled.drop("deciding_payload")
 
 
 def import_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return I.import_failures(tables(spark, folder).reconciled)
+    return I.import_failures(single(spark, folder).reconciled)
 
 
 def rate_limit_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,7 +284,7 @@ def timestamp_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def version_date_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return A.version_date_audit(tables(spark, folder).version_dim)
+    return A.version_date_audit(single(spark, folder).version_dim)
 
 
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,4 +298,4 @@ def link_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_commenters(spark: SparkSession, folder: str) -> DataFrame:
-    return A.monthly_commenters(tables(spark, folder).comments)
+    return A.monthly_commenters(single(spark, folder).comments)
