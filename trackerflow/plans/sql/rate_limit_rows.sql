@@ -1,6 +1,6 @@
 -- Typed rate-limit headers of every logged submission (attempt 0).
 WITH subs AS (
-  SELECT DISTINCT issue_no, logged_at, headers['Retry-After'] AS ra, headers['X-RateLimit-Limit'] AS lim,
+  SELECT DISTINCT issue_no, logged_at AT TIME ZONE 'UTC' AS logged_at, headers['Retry-After'] AS ra, headers['X-RateLimit-Limit'] AS lim,
     headers['X-RateLimit-Remaining'] AS rem, headers['X-RateLimit-Reset'] AS rst
   FROM import_log WHERE attempt = 0
 ), checked AS (
