@@ -11,7 +11,7 @@ from trackerflow.config import ALLOWED_LABELS
 from trackerflow.operators.export import UnresolvedRange, export_slice, payload_sink
 from trackerflow.operators.labels import label_frequency
 from trackerflow.operators.snapshot import snapshot_merge
-from trackerflow.plans import queries
+from trackerflow.plans import jobs, queries
 from trackerflow.plans.tables import Tables
 
 
@@ -93,3 +93,15 @@ def test_empty_snapshot_gives_empty_results(spark, scratch):
     assert t.gaps.count() == 0
     assert t.payloads.count() == 0
     assert label_frequency(t.labels).count() == 0
+
+
+def test_refresh_is_repeatable_and_skips_deletions(spark, data_dir, scratch):
+    folder = small(data_dir)
+    first = {tuple(r) for r in jobs.refresh_snapshot(spark, folder, os.path.join(scratch, "a")).collect()}
+    second = {tuple(r) for r in jobs.refresh_snapshot(spark, folder, os.path.join(scratch, "b")).collect()}
+    assert first == second
+    merged = spark.read.parquet(os.path.join(scratch, "a", "snapshot"))
+    deleted = {r["issue_no"] for r in Tables(spark, folder, snapshot=merged.select(
+        "request_key", "issue_no", "payload")).deleted.collect()}
+    assert not deleted & {r[0] for r in first}
+    assert {r[2] for r in first} <= {"missing", "error", "malformed", "rejected"}
