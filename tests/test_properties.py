@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import CFG, write_tables
 from trackerflow.config import ALLOWED_LABELS
-from trackerflow.operators.export import UnresolvedRange, export_slice, payload_sink
+from trackerflow.operators.export import (
+    UnresolvedRange, export_slice, payload_sink, upsert_payloads_in_place, write_payload_table)
 from trackerflow.operators.labels import label_frequency
 from trackerflow.operators.snapshot import snapshot_merge
 from trackerflow.plans import jobs, queries
@@ -105,3 +106,15 @@ def test_refresh_is_repeatable_and_skips_deletions(spark, data_dir, scratch):
         "request_key", "issue_no", "payload")).deleted.collect()}
     assert not deleted & {r[0] for r in first}
     assert {r[2] for r in first} <= {"missing", "error", "malformed", "rejected"}
+
+
+def test_upsert_law(spark, scratch):
+    table = os.path.join(scratch, "payloads")
+    old = spark.createDataFrame([(1, '{"a":1}'), (2, '{"a":2}'), (150001, '{"a":3}')], "issue_no bigint, payload string")
+    new = spark.createDataFrame([(2, '{"a":20}'), (3, '{"a":30}'), (1, '{"a":1}')], "issue_no bigint, payload string")
+    write_payload_table(old, table)
+    first = {r["issue_no"]: (r["payload"], r["change"]) for r in upsert_payloads_in_place(spark, table, new).collect()}
+    assert first == {1: ('{"a":1}', "unchanged"), 2: ('{"a":20}', "updated"), 3: ('{"a":30}', "inserted"),
+                     150001: ('{"a":3}', "kept")}
+    again = {r["issue_no"]: r["change"] for r in upsert_payloads_in_place(spark, table, new).collect()}
+    assert set(again.values()) <= {"unchanged", "kept"} and again[150001] == "kept"
