@@ -1,33 +1,36 @@
-"""Distributed 1-based numbering of rows in a total order.
-
-``row_number()`` over an unpartitioned window moves every row into one task.
-Instead the rows are range-partitioned and sorted on the order keys; each row
-gets its position inside its partition from ``monotonically_increasing_id``
-(partition index in the upper bits, position in the lower 33 bits), and the
-per-partition row counts - one small row per partition - give the offsets.
-The order keys must be unique so that every evaluation yields the same order.
+"""Distributed running totals and row numbers in a total order.
+
+A window without partitions moves every row into one task.  Here the rows are
+range-partitioned on the order keys and written once together with the number
+of their partition; sums per partition (one small row each) then give every
+partition its starting point.  Both uses read the written table: planned twice,
+the range partitioning could draw other bounds each time.  The order keys must
+be unique for a repeatable result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+from trackerflow.session import stored
+
+_PART, _VALUE, _OFFSET = "_range_part", "_range_value", "_range_offset"
+
+
+def running_total(df: DataFrame, order_cols: list, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to and including this one."""
+    ranged = (df.withColumn(_VALUE, value).repartitionByRange(*order_cols)
+              .withColumn(_PART, F.spark_partition_id()))
+    ranged = stored(ranged, "ranged")
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = (ranged.groupBy(_PART).agg(F.sum(_VALUE).alias("_sum"))
+               .select(_PART, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias(_OFFSET)))
+    inside = Window.partitionBy(_PART).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn(_VALUE, F.sum(_VALUE).over(inside)).join(F.broadcast(offsets), _PART)
+            .withColumn(name, F.col(_OFFSET) + F.col(_VALUE)).drop(_PART, _VALUE, _OFFSET))
 
 
-def number_rows(df: DataFrame, order_cols: list, name: str, partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_cols: list, name: str) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order of ``order_cols``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    local = (ranged.withColumn("_part", F.shiftright("_mid", 33))
-             .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    # one row per partition: a bounded broadcast
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .withColumn(name, F.col("_offset") + F.col("_local") + 1)
-            .drop("_mid", "_part", "_local", "_offset"))
+    return running_total(df, order_cols, F.lit(1).cast("bigint"), name)

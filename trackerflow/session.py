@@ -27,9 +27,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when the session names
-    none (a local run) a fresh folder is made and used as the checkpoint
-    folder of the context.
+    It is the session's ``spark.checkpoint.dir``.  A local session that names
+    none gets a fresh folder of this machine; on a cluster that would be out of
+    the executors' reach, so there the setting is required.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -38,14 +38,32 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(path)
         return path
     if not sc.getCheckpointDir():
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="trackerflow-"))
     return sc.getCheckpointDir()
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
-    base = shared_dir(spark).removeprefix("file:")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that its scheme names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared folder and read back.
+
+    Later plans start from the files: they read only the columns they use, and
+    a lost executor costs no more than rereading them.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
