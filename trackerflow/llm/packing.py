@@ -58,7 +58,10 @@ class WordCache(dict):
         return out
 
 
-word_cache = lru_cache(maxsize=1)(WordCache)
+@lru_cache(maxsize=1)
+def word_cache(path: str) -> WordCache:
+    """The cache of this Python worker, which serves all its tasks."""
+    return WordCache(path)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
