@@ -73,7 +73,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sizes = ordered.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("_until").alias("_end"))
     plan = budgets(stored(cycled_weights(sizes, weights), "mix-sources"), max_epochs)
     plan = plan.select(F.col("source").alias("_source"), "source_size", "target", "_end")
-    whole = F.floor(F.col("target") / F.col("source_size"))
+    whole = F.floor(F.try_divide("target", "source_size"))
     rest = F.floor(F.col("target")) - whole * F.col("source_size")
     before = F.col("_until") - F.col("size") - (F.col("_end") - F.col("source_size"))
     taken_once = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - before))

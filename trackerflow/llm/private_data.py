@@ -87,10 +87,10 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     gender = F.when(value.rlike("^(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)"), "female").otherwise("male")
     number = F.conv(F.substring(draw, 1, 6), 16, 10).cast("int")
-    given = F.lit("")
+    words, given = F.split(value, " "), F.lit("")
     for group, names in GIVEN.items():
-        given = F.when(F.concat_ws(" ", script, gender) == group, F.array(*map(F.lit, names))[number % len(names)]).otherwise(given)
-    words = F.split(value, " ")
+        others = F.array_except(F.array(*map(F.lit, names)), words)
+        given = F.when(F.concat_ws(" ", script, gender) == group, F.get(others, number % F.size(others))).otherwise(given)
     return (F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@mail-"),
                                              F.substring(streams["latin"], 101, 6), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octets))

@@ -44,7 +44,7 @@ def first_map(sizes: dict[int, int], shards: int, slots: int = SLOTS) -> dict[in
     return placed
 
 
-def edited_map(old: dict[int, int], sizes: dict[int, int], shards: int, tolerance: float = 0.01) -> dict[int, int]:
+def edited_map(old: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
     """``old`` with slots moved until each shard is near the mean of ``shards`` shards.
 
     Slots leave shards above the mean, and shards that no longer exist, for the
@@ -61,7 +61,7 @@ def edited_map(old: dict[int, int], sizes: dict[int, int], shards: int, toleranc
     for shard in sorted(members, key=lambda s: (s < shards, -loads.get(s, 0), s)):
         for slot in sorted(members[shard], key=lambda s: (-sizes.get(s, 0), s)):
             size = sizes.get(slot, 0)
-            if shard < shards and (loads[shard] <= mean * (1 + tolerance) or loads[shard] - size < mean * (1 - tolerance)):
+            if shard < shards and loads[shard] - mean <= size / 2:  # without the slot it would be further from the mean
                 continue
             while heap[0][0] != loads[heap[0][1]]:  # an entry from before its shard changed
                 heapq.heapreplace(heap, (loads[heap[0][1]], heap[0][1]))
