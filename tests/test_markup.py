@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import CFG
+from trackerflow.functions.markup import MarkupConverter
 from trackerflow.operators.corpus import normalized, with_markdown
 
 # [input, expected] pairs; mentions resolve with alice -> alice-gh, bob -> bob-gh
 CASES = [
-    ["*bold text* and _it_", "**bold text** and *it*"],
-    ["a +b+ ^c^ ~d~ -e-", "a <ins>b</ins> <sup>c</sup> <sub>d</sub> ~~e~~"],
+    ["*bold* and _it_ and *open", "**bold** and *it* and *open"],
+    ["-gone- +new+ x^2^ H~2~O", "~~gone~~ <ins>new</ins> x^2^ H~2~O"],
     ["*a _b_ c*", "**a *b* c**"],
-    ["a_b_c", "a_b_c"],
-    ["*open and _it_", "*open and *it*"],
-    ["_it_ and *a*b", "_it_ and *a*b"],
-    ["  *indented*", "  *indented*"],
-    ["see (SI-1)", "see (#1)"],
-    ["f(SI-1)", "f(SI-1)"],
-    ["*is* it SI-1?", "*is* it SI-1?"],
+    ["snake_case_name, a-b-c, 2 * 3 * 4", "snake_case_name, a-b-c, 2 * 3 * 4"],
+    ["see (SI-1), not XSI-2", "see (#1), not XSI-2"],
+    ["see https://t.example/browse/SI-12 now", "see #12 now"],
     ["use {{a *b*}}.", "use `a *b*`."],
-    ["x {{a\nb}} y", "x `a\nb` y"],
-    ["[the *docs*|https://t.example/d]", "[the *docs*](https://t.example/d)"],
-    ["[plain]", "[plain]"],
+    ["[the *docs*|https://t.example/d_e_f] [plain]", "[the **docs**](https://t.example/d_e_f) [plain]"],
     ["ask [~alice] or [~nobody]", "ask @alice-gh or [~nobody]"],
-    ["h3. Title", "### Title"],
-    ["h7. Title", "h7. Title"],
-    ["# one\n## two", "- one\n - two"],
-    ["--- a/file", "--- a/file"],
-    ["{code}\n*x*\n{code}", "```scala\n*x*\n```"],
-    ["{code:java}\nint x;\n{code}", "```java\nint x;\n```"],
-    ["{quote}\nhi\n{quote}", "```\nhi\n```"],
-    ["{noformat}\n{noformat}", "```\n\n```"],
+    ["!shots/a.png|width=3! {color:red}hot{color}", "![a.png](shots/a.png) hot"],
+    ["h3. Title *x*\nh7. Title", "### Title **x**\nh7. Title"],
+    ["# one\n## two\n* a\n** b\n- c", "1. one\n  1. two\n- a\n  - b\n- c"],
+    ["||A||B||\n|1|*2*|", "| A | B |\n| --- | --- |\n| 1 | **2** |"],
+    ["{code:java|title=A}\nint *x*;\n{code}\n*after*", "```java\nint *x*;\n```\n**after**"],
+    ["{noformat}\n```\n{noformat}", "````\n```\n````"],
+    ["{quote}\nhi *x*\n{quote}", "> hi **x**"],
+    ["{panel:title=Note}\nhi\n{panel}", "> **Note**\n>\n> hi"],
     ["{code}\n*x*", "{code}\n**x**"],
     ["a\n\n{{\nx\n}}\n\nb", "a\n```scala\nx\n```\nb"],
     ["*a*\r\nb", "**a**\r\nb"],
     ["text\n", "text"],
     ["", ""],
-    ["see https://t.example/browse/SI-12 now", "see #12 now"],
 ]
 
 
@@ -73,3 +69,16 @@ def test_conversion_never_raises_on_odd_text(spark):
     for r in out:
         if r["body"] is not None:
             assert isinstance(r["markdown"], str)
+
+
+@pytest.mark.parametrize("mark", ["[a ", "*a ", "_", "{{", "[~", "!a", "|a", "||", "[x|", "https://", "{color:", "-a *b _c "])
+def test_long_lines_take_linear_time(mark):
+    convert = MarkupConverter("SI-", "https://t.example/browse/SI-", "scala").convert
+
+    def seconds(size: int) -> float:
+        start = time.thread_time()
+        convert(mark * (size // len(mark)))
+        return time.thread_time() - start
+
+    seconds(10_000)
+    assert seconds(200_000) < 60 * max(seconds(20_000), 0.002)  # a quadratic scan takes a hundred times as long

@@ -1,345 +1,156 @@
-"""Wiki markup to Markdown, one body at a time.
-
-This is the per-row helper behind the corpus conversion job.  The input is a
-body that has already been normalised by Spark (a trailing newline added and
-lone ``{{`` / ``}}`` lines turned into ``{code}``).
-
-The language is a parsing-expression grammar: alternatives are ordered and a
-successful alternative is never revisited when a later step fails.  The
-converter follows these rules:
-
-* At each line start the first match wins: a block (``{code}``,
-  ``{code:lang}``, ``{quote}``, ``{noformat}`` standing alone on their lines,
-  up to the matching closing tag), a heading (``h1.`` .. ``h6.``), a bullet
-  (a run of ``-``, ``#`` or ``*``; a line starting ``--- `` is exempt), then a
-  phrase running to the end of the line.  A line for which none of these
-  applies is copied unchanged.
-* A phrase is words separated by runs of non-newline white space or the
-  characters ``,.;:!/&()``.  A word is a marked word or a plain run of
-  characters up to white space (or the closing delimiter of the enclosing
-  mark).  If a phrase stops before the end of its line, the line is copied
-  unchanged.
-* Marked words: ``{{x}}`` monospace (may span lines, content untouched),
-  ``+x+`` insert, ``^x^`` superscript, ``~x~`` subscript, ``-x-`` strike,
-  ``*x*`` strong, ``_x_`` emphasis, ``[text|url]`` links (both parts copied
-  raw), ``[~name]`` mentions of mapped users, and issue references (the
-  project key or a browse URL followed by digits).
-* Lines are rejoined with ``\\n``; a body that does not parse as a whole gives
-  ``None`` so that the caller keeps the original text.
-
-Results are memoised per position, so the work stays proportional to the
-text size times the (fixed) number of delimiters.
+"""Wiki markup to Markdown.
+
+A text is read once, line by line.  Fenced blocks (code, noformat, quote,
+panel) run from their opening line to their closing one; every other line is a
+heading, a list item, a table row, a rule or plain text.  Inside a line one
+scan finds marks from left to right: a closing mark pairs with the latest open
+mark of its kind, and a mark that finds no partner stays as it is typed.  Both
+scans take time in proportion to the text.
 """
 
 from __future__ import annotations
 
 import re
-import sys
 
-# Java's Character.isWhitespace set (space separators other than the no-break
-# ones, line and paragraph separators, and the ASCII controls \t \n \v \f \r
-# and \x1c-\x1f).
-WS_CLASS = "\t\n\x0b\x0c\r\x1c-\x1f \u1680\u2000-\u2006\u2008-\u200a\u2028\u2029\u205f\u3000"
-WS_NO_NL_CLASS = WS_CLASS.replace("\n", "")
-SEPARATORS = ",.;:!/&()"
-MARKS = {"+": ("<ins>", "</ins>"), "^": ("<sup>", "</sup>"), "~": ("<sub>", "</sub>"),
-         "-": ("~~", "~~"), "*": ("**", "**"), "_": ("*", "*")}
-MARK_ORDER = "+^~-*_"
-BLOCK_TAGS = ("quote", "noformat")
-# Characters without which a line can only convert to itself.
-TRIGGERS = re.compile(r"[*_+^~\-{\[#]")
-HEADING = re.compile(r"h[1-6]\.")
-
-_SKIP_WS = re.compile(f"[{WS_NO_NL_CLASS}]*")
-_WS_RUN = re.compile(f"[{WS_NO_NL_CLASS}]+")
-_SEP_RUN = re.compile(f"[{WS_NO_NL_CLASS}{re.escape(SEPARATORS)}]+")
-_DIGITS = re.compile(r"\d+")
-_BULLETS = re.compile(r"[-#*]+")
-_PLAIN = {d: re.compile(f"[^{WS_CLASS}{re.escape(d) if d else ''}]+") for d in ("", *MARK_ORDER, "|", "]")}
+# emphasis mark -> what stands before and after the text in Markdown
+EMPHASIS = {
+    "*": ("**", "**"), "_": ("*", "*"), "-": ("~~", "~~"), "+": ("<ins>", "</ins>"),
+    "^": ("<sup>", "</sup>"), "~": ("<sub>", "</sub>"), "??": ("<cite>", "</cite>"),
+}
+FENCE = re.compile(r"\s*\{(code|noformat|quote|panel)(?::([^{}]*))?\}\s*\Z")
+HEADING = re.compile(r"\s*h([1-6])\.\s+")
+ITEM = re.compile(r"\s*([*#]+|-)\s+(?=\S)")
+RULE = re.compile(r"\s*-{4,}\s*\Z")
 
 
 class MarkupConverter:
-    """Converts bodies for one project: its key prefix, browse URL and code language."""
+    """Converts texts of one source tracker; issue references become ``#<number>``.
 
-    def __init__(self, key_prefix: str, browse_url: str, default_language: str = "scala"):
-        self.key_prefix = key_prefix
-        self.browse_url = browse_url
-        self.default_language = default_language
+    ``browse_url`` is what comes before the number in an issue's address.
+    """
 
-    # ------------------------------------------------------------ entry point
-    def convert(self, text: str, logins=None) -> str | None:
-        """Markdown for a normalised body, or None when the body does not parse."""
+    def __init__(self, key_prefix: str, browse_url: str, language: str):
+        self.language = language
+        issue = re.escape(key_prefix)
+        self.marks = re.compile(
+            r"\{\{(?P<mono>[^{}\n]+)\}\}"
+            r"|\[~(?P<user>[^\]\[\s]+)\]"
+            r"|\[(?:(?P<label>[^\]\[|\n]*)\|)?(?P<url>(?:https?|ftp|mailto|file):[^\]\[|\s]+)(?:\|[^\]\[\n]*)?\]"
+            r"|!(?P<image>[^\s!|]+\.(?:png|jpe?g|gif|svg|bmp))(?:\|[^!\n]*)?!"
+            r"|\{color(?::[^{}\n]*)?\}"
+            rf"|{re.escape(browse_url)}(?P<page>[0-9]+)(?![0-9])"
+            r"|(?P<plain>(?:https?|ftp)://[^\s\]|]+)"
+            rf"|(?<![^\W_])(?<!-){issue}(?P<issue>[0-9]+)(?![0-9])"
+            r"|\\(?P<escaped>[*_+^~{}\[\]!|-])"
+            r"|(?P<emphasis>\?\?|[*_+^~-])")
+
+    def convert(self, text: str | None, logins: dict[str, str] | None = None) -> str | None:
+        """The Markdown of ``text``; ``logins`` maps mentioned names to target logins."""
         if text is None:
             return None
-        return _Run(self, text, dict(logins or {})).document()
-
-
-class _Run:
-    """State of one conversion: the text, the mention logins and the memo tables."""
-
-    def __init__(self, conv: MarkupConverter, s: str, logins: dict):
-        self.c = conv
-        self.s = s
-        self.n = len(s)
-        self.logins = logins
-        self.marked_memo: dict = {}
-        self.phrase_memo: dict = {}
-
-    # ------------------------------------------------------------- document
-    def document(self):
-        s, n = self.s, self.n
-        out = []
-        pos = 0
-        while pos < n:
-            nl = s.find("\n", pos)
-            if nl >= 0 and self._plain_line(s[pos:nl]):
-                out.append(s[pos:nl])
-                pos = nl + 1
+        lines = text.removesuffix("\n").split("\n")
+        fences = self._fences(lines)
+        out, at, table = [], 0, False
+        while at < len(lines):
+            if at in fences:
+                out += self._block(lines, at, fences[at], logins)
+                at, table = fences[at] + 1, False
                 continue
-            r = self.wiki_line(pos)
-            if r is None:
-                if nl < 0:
-                    return None
-                r = (nl + 1, s[pos:nl])
-            pos, text = r
-            out.append(text)
+            line = lines[at].removesuffix("\r")
+            end = lines[at][len(line):]
+            row = line.strip()
+            if row.startswith("|") and row.endswith("|") and len(row) > 2:
+                out += [r + end for r in self._row(row, logins, first=not table)]
+                table = True
+            else:
+                out.append(self._line(line, logins) + end)
+                table = False
+            at += 1
         return "\n".join(out)
 
-    def _plain_line(self, line: str) -> bool:
-        if TRIGGERS.search(line) or HEADING.match(line):
-            return False
-        return self.c.key_prefix not in line and self.c.browse_url not in line
-
-    # ---------------------------------------------------------------- lines
-    def wiki_line(self, pos):
-        r = self.block(pos)
-        if r is not None:
-            return r
-        for lead in (self.heading, self.bullets):
-            h = lead(pos)
-            if h is None:
-                continue
-            end, mark = h
-            m = _WS_RUN.match(self.s, end)
-            if m is None:
+    @staticmethod
+    def _fences(lines: list[str]) -> dict[int, int]:
+        """First and last line of each fenced block; an opening line without a closing one is plain text."""
+        following: dict[str, list[int]] = {}
+        for at, line in enumerate(lines):
+            if fence := FENCE.match(line):
+                following.setdefault(fence[1], []).append(at)
+        pairs, free = {}, 0
+        places = {name: iter(found) for name, found in following.items()}
+        for start, name in sorted((at, name) for name, found in following.items() for at in found):
+            if start < free:
                 continue
-            rest = self.line_rest(m.end())
-            if rest is not None:
-                return rest[0], mark + m.group() + rest[1]
-        return self.line_rest(pos)
-
-    def line_rest(self, pos):
-        r = self.phrase(pos, "")
-        if r is None:
-            return None
-        end, text = r
-        if end < self.n and self.s[end] == "\n":
-            return end + 1, text
-        if end == self.n:
-            return end, text
-        return None
-
-    def heading(self, pos):
-        m = HEADING.match(self.s, pos)
-        return (m.end(), "#" * int(self.s[pos + 1])) if m else None
-
-    def bullets(self, pos):
-        if self.s.startswith("--- ", pos):
-            return None
-        m = _BULLETS.match(self.s, pos)
-        return (m.end(), " " * (m.end() - pos - 1) + "-") if m else None
-
-    # --------------------------------------------------------------- blocks
-    def block_open(self, pos):
-        s = self.s
-        p = _SKIP_WS.match(s, pos).end()
-        if not s.startswith("{", p):
-            return None
-        p += 1
-        if s.startswith("code", p):
-            tag, p = "code", p + 4
-            if s.startswith(":", p):
-                q = p + 1
-                while q < self.n and s[q].isalpha():
-                    q += 1
-                lang, p = s[p + 1:q], q
-            else:
-                lang = self.c.default_language
-        else:
-            for t in BLOCK_TAGS:
-                if s.startswith(t, p):
-                    tag, lang, p = t, "", p + len(t)
-                    break
-            else:
-                return None
-        if not s.startswith("}", p):
-            return None
-        return p + 1, tag, lang
-
-    def block_close(self, pos, tag):
-        s = self.s
-        p = _SKIP_WS.match(s, pos).end()
-        closing = "{" + tag + "}"
-        return p + len(closing) if s.startswith(closing, p) else None
-
-    def to_next_line(self, pos):
-        if pos == self.n:
-            return pos
-        p = _SKIP_WS.match(self.s, pos).end()
-        return p + 1 if p < self.n and self.s[p] == "\n" else None
-
-    def block(self, pos):
-        opened = self.block_open(pos)
-        if opened is None:
-            return None
-        p, tag, lang = opened
-        p = self.to_next_line(p)
-        if p is None:
-            return None
-        lines = []
-        while self.block_close(p, tag) is None:
-            nl = self.s.find("\n", p)
-            if nl < 0:
-                break
-            lines.append(self.s[p:nl])
-            p = nl + 1
-        end = self.block_close(p, tag)
-        if end is None:
-            return None
-        end = self.to_next_line(end)
-        if end is None:
-            return None
-        return end, "```" + lang + "\n" + "\n".join(lines) + "\n```"
-
-    # -------------------------------------------------------------- phrases
-    def phrase(self, pos, delim):
-        key = (pos, delim)
-        memo = self.phrase_memo
-        if key in memo:
-            return memo[key]
-        r = self.word(pos, delim)
-        if r is not None:
-            end, first = r
-            parts = [first]
-            while True:
-                m = _SEP_RUN.match(self.s, end)
-                if m is None:
-                    break
-                parts.append(m.group())
-                end = m.end()
-                w = self.word(end, delim)
-                if w is not None:
-                    end = w[0]
-                    parts.append(w[1])
-            r = (end, "".join(parts))
-        memo[key] = r
-        return r
-
-    def word(self, pos, delim):
-        r = self.marked_word(pos)
-        if r is not None:
-            return r
-        m = _PLAIN[delim].match(self.s, pos)
-        return (m.end(), m.group()) if m else None
-
-    def marked_word(self, pos):
-        memo = self.marked_memo
-        if pos in memo:
-            return memo[pos]
-        r = self._marked_word(pos)
-        memo[pos] = r
-        return r
-
-    def _marked_word(self, pos):
-        s = self.s
-        if pos >= self.n:
-            return None
-        ch = s[pos]
-        if ch == "{" and s.startswith("{{", pos):
-            close = s.find("}}", pos + 2)
-            if close >= 0:
-                return close + 2, "`" + s[pos + 2:close] + "`"
-        for mark in MARK_ORDER:
-            if ch == mark:
-                inner = self.phrase(pos + 1, mark)
-                if inner is not None and inner[0] < self.n and s[inner[0]] == mark:
-                    opening, closing = MARKS[mark]
-                    return inner[0] + 1, opening + inner[1] + closing
-                break
-        if ch == "[":
-            r = self.link(pos)
-            if r is not None:
-                return r
-            r = self.mention(pos)
-            if r is not None:
-                return r
-        return self.issue_ref(pos)
-
-    def link(self, pos):
-        s = self.s
-        p = _SKIP_WS.match(s, pos + 1).end()
-        desc = self.phrase(p, "|")
-        if desc is None:
-            return None
-        text = s[p:desc[0]]
-        q = _SKIP_WS.match(s, desc[0]).end()
-        if not s.startswith("|", q):
-            return None
-        q = _SKIP_WS.match(s, q + 1).end()
-        end = self.url(q)
-        if end is None:
-            return None
-        href = s[q:end]
-        e = _SKIP_WS.match(s, end).end()
-        if not s.startswith("]", e):
-            return None
-        return e + 1, "[" + text + "](" + href + ")"
-
-    def url(self, pos):
-        r = self.browse_ref(pos)
-        if r is not None:
-            return r[0]
-        m = _PLAIN["]"].match(self.s, pos)
-        return m.end() if m else None
-
-    def mention(self, pos):
-        s = self.s
-        if not s.startswith("[~", pos):
-            return None
-        p = _SKIP_WS.match(s, pos + 2).end()
-        m = _PLAIN["]"].match(s, p)
-        if m is None:
-            return None
-        login = self.logins.get(m.group())
-        if login is None:
-            return None
-        e = _SKIP_WS.match(s, m.end()).end()
-        if not s.startswith("]", e):
-            return None
-        return e + 1, "@" + login
-
-    def browse_ref(self, pos):
-        prefix = self.c.browse_url
-        if not self.s.startswith(prefix, pos):
-            return None
-        m = _DIGITS.match(self.s, pos + len(prefix))
-        return (m.end(), m.group()) if m else None
-
-    def issue_ref(self, pos):
-        prefix = self.c.key_prefix
-        if self.s.startswith(prefix, pos):
-            m = _DIGITS.match(self.s, pos + len(prefix))
-            if m:
-                return m.end(), "#" + m.group()
-        r = self.browse_ref(pos)
-        return (r[0], "#" + r[1]) if r else None
-
-
-def allow_deep_nesting(limit: int = 1_000_000) -> None:
-    """Raise the interpreter's recursion limit so deeply nested marks still convert.
-
-    Pure-Python recursion does not grow the C stack on the supported Python
-    versions, so a high limit is safe; it only bounds runaway recursion.
-    """
-    if sys.getrecursionlimit() < limit:
-        sys.setrecursionlimit(limit)
+            end = next((at for at in places[name] if at > start), None)
+            if end is not None:
+                pairs[start], free = end, end + 1
+        return pairs
+
+    def _block(self, lines: list[str], start: int, end: int, logins) -> list[str]:
+        name, options = FENCE.match(lines[start]).groups()
+        body = lines[start + 1:end]
+        if name in ("quote", "panel"):
+            title = re.search(r"title=([^|]*)", options or "")
+            head = [f"> **{title[1].strip()}**", ">"] if title else []
+            return head + [("> " + self._line(line, logins)).rstrip() for line in body]
+        language = ""
+        if name == "code":
+            language = next((o for o in (options or "").split("|") if o and "=" not in o), self.language)
+        longest = max((len(run) for line in body for run in re.findall("`+", line)), default=0)
+        fence = "`" * max(3, longest + 1)
+        return [fence + language, *body, fence]
+
+    def _row(self, row: str, logins, first: bool) -> list[str]:
+        """A table row; the first one is the header that Markdown asks for."""
+        cells = [self._inline(cell.strip(), logins) for cell in re.split(r"(?<!\|)\|{1,2}(?![^\[\]|]*\])", row)[1:-1]]
+        made = ["| " + " | ".join(cells) + " |"]
+        return made + ["|" + " --- |" * len(cells)] if first else made
+
+    def _line(self, line: str, logins) -> str:
+        if heading := HEADING.match(line):
+            return "#" * int(heading[1]) + " " + self._inline(line[heading.end():], logins)
+        if RULE.match(line):
+            return "---"
+        if item := ITEM.match(line):
+            bullets = item[1]
+            return "  " * (len(bullets) - 1) + ("1. " if bullets[-1] == "#" else "- ") + self._inline(line[item.end():], logins)
+        return self._inline(line, logins)
+
+    def _inline(self, line: str, logins) -> str:
+        out, waiting, last = [], {}, 0
+        for mark in self.marks.finditer(line):
+            out.append(line[last:mark.start()])
+            last = mark.end()
+            kind = mark.lastgroup
+            if kind == "emphasis":
+                self._emphasis(line, mark, out, waiting)
+            elif kind == "mono":
+                out.append(f"`{mark['mono']}`")
+            elif kind == "user":
+                login = (logins or {}).get(mark["user"])
+                out.append(f"@{login}" if login else mark[0])
+            elif kind == "url":
+                label = self._inline(mark["label"], logins) if mark["label"] else ""
+                out.append(f"[{label}]({mark['url']})" if label else f"<{mark['url']}>")
+            elif kind == "image":
+                out.append(f"![{mark['image'].rsplit('/', 1)[-1]}]({mark['image']})")
+            elif kind in ("page", "issue"):
+                out.append("#" + mark[kind])
+            elif kind in ("plain", "escaped"):
+                out.append(mark[0])
+            # what is left is a colour, which Markdown lacks
+        return "".join(out) + line[last:]
+
+    @staticmethod
+    def _emphasis(line: str, mark: re.Match, out: list[str], waiting: dict[str, int]) -> None:
+        """Close the open mark of the same kind, or open one where a word begins."""
+        sign, before, after = mark[0], line[max(0, mark.start() - 1):mark.start()], line[mark.end():mark.end() + 1]
+        if sign in waiting and before and not before.isspace() and not after.isalnum():
+            opened = waiting.pop(sign)
+            for other in [s for s, at in waiting.items() if at > opened]:
+                del waiting[other]  # a mark opened inside doesn't reach outside
+            out[opened], closing = EMPHASIS[sign]
+            out.append(closing)
+            return
+        if not before.isalnum() and after and not after.isspace() and after != sign[0]:
+            waiting[sign] = len(out)
+        out.append(sign)

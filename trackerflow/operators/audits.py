@@ -136,13 +136,13 @@ def version_date_audit(dim: DataFrame) -> DataFrame:
             .where(F.col("problem").isNotNull()))
 
 
-def duplicate_clusters(edges: DataFrame, gaps: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG,
-                       max_rounds: int = 10_000) -> DataFrame:
+def duplicate_clusters(edges: DataFrame, gaps: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Connected components of live issues joined by Duplicate links (either direction).
 
     Every node starts with its own number as label; each round a node takes
-    the smallest label among itself and its neighbours, until no label
-    changes.  The labels are checkpointed every round, so the lineage stays
+    the smallest label among itself and its neighbours, and then its label's
+    own label, until no label changes; rounds grow with the logarithm of the
+    longest chain.  The labels are checkpointed every round, so the lineage stays
     one round long and a lost executor recomputes one round.
     """
     spark = edges.sparkSession
@@ -160,9 +160,11 @@ def duplicate_clusters(edges: DataFrame, gaps: DataFrame, cfg: MigrationConfig =
     both = both.checkpoint(eager=True)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        nxt = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        nxt = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        jump = nxt.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        nxt = nxt.join(jump, "label").select("node", F.col("further").alias("label")).checkpoint(eager=True)
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") < F.col("old")).limit(1).count()
         labels = nxt

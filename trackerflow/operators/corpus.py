@@ -1,7 +1,7 @@
 """The body corpus (comment bodies and descriptions) and its Markdown conversion.
 
 Normalisation is one JVM-side ``regexp_replace`` (Java regex semantics, which
-the rule is defined in).  The conversion itself is the per-row grammar of
+the rule is defined in).  The conversion itself is the per-row scan of
 :mod:`trackerflow.functions.markup`, run in one Arrow-batched pandas UDF with
 no shuffle around it.  Mentions need the target login of each mentioned name:
 only bodies that contain ``[~`` are joined with their own small name -> login
@@ -18,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions import markup
-from trackerflow.functions.markup import MarkupConverter, allow_deep_nesting
+from trackerflow.functions.markup import MarkupConverter
 from trackerflow.functions.ordering import number_rows
 from trackerflow.operators.ingest import WASTEBASKET
 
@@ -69,7 +69,6 @@ def markdown_udf(cfg: MigrationConfig = DEFAULT_CONFIG):
 
     @pandas_udf("string")
     def to_markdown(texts: pd.Series, logins: pd.Series) -> pd.Series:
-        allow_deep_nesting()
         conv = MarkupConverter(key_prefix, browse, language)
         out = [conv.convert(t, dict(m) if m is not None else None) for t, m in zip(texts, logins)]
         return pd.Series(out, dtype=object)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions.columns import EPOCH, iso_instant, medium_utc
+from trackerflow.functions.ordering import running_total
 from trackerflow.operators import corpus as C
 from trackerflow.operators import entities as E
 from trackerflow.operators.labels import final_labels
+from trackerflow.session import stored
 
 
 
@@ -141,11 +143,45 @@ def export_slice(gaps: DataFrame, start: int, stop: int) -> DataFrame:
             .select("issue_no", (F.col("issue_no") - F.lit(start)).alias("seq"), "status"))
 
 
-def unresolved_in(gaps: DataFrame, start: int, stop: int, limit: int = 1000) -> list:
-    """Up to ``limit`` unresolved numbers of a range (enough to name them in an error)."""
-    rows = (export_slice(gaps, start, stop).where(F.col("status") == "unresolved")
-            .select("issue_no").orderBy("issue_no").limit(limit).collect())
-    return [r["issue_no"] for r in rows]
+def unresolved_in(gaps: DataFrame, start: int, stop: int) -> list[tuple[int, int]]:
+    """All unresolved numbers of a range, as runs of consecutive numbers (first, last)."""
+    bad = export_slice(gaps, start, stop).where(F.col("status") == "unresolved").select("issue_no")
+
+    def edges(step: int) -> list[int]:
+        beside = bad.select((F.col("issue_no") + step).alias("issue_no"))
+        return sorted(r["issue_no"] for r in bad.join(beside, "issue_no", "left_anti").collect())
+
+    return list(zip(edges(1), edges(-1)))
+
+
+def refuse_unresolved(gaps: DataFrame, start: int, stop: int) -> None:
+    """Raise :class:`UnresolvedRange`, naming every unresolved number, if the range holds any."""
+    bad = unresolved_in(gaps, start, stop)
+    if bad:
+        named = ", ".join(str(a) if a == b else f"{a}-{b}" for a, b in bad)
+        raise UnresolvedRange(f"range ({start}, {stop}] has unresolved numbers: {named}")
+
+
+def clean_ranges(gaps: DataFrame, start: int, stop: int) -> DataFrame:
+    """``issue_no, range_from``: each number with a payload, and the first number of its run without unresolved ones."""
+    good = export_slice(gaps, start, stop).where(F.col("status") != "unresolved").select("issue_no")
+    before = good.select((F.col("issue_no") + 1).alias("issue_no"), F.lit(0).alias("first"))
+    marked = good.join(before, "issue_no", "left").withColumn("first", F.coalesce("first", F.lit(1)))
+    runs = running_total(marked, ["issue_no"], F.col("first"), "run")
+    return runs.join(runs.where("first = 1").select("run", F.col("issue_no").alias("range_from")), "run").select("issue_no", "range_from")
+
+
+def range_sink(payloads: DataFrame, ranges: DataFrame, path: str) -> DataFrame:
+    """Write the payloads of each clean range as ordered JSON lines in a folder of its own.
+
+    Lines read in file-name order are the range's payloads in ascending number.
+    Returns the written rows: issue_no, range_from, seq and payload.
+    """
+    rows = stored(payloads.join(ranges, "issue_no").select(
+        "issue_no", "range_from", (F.col("issue_no") - F.col("range_from") + 1).alias("seq"), "payload"), "range-payloads")
+    (rows.repartitionByRange("range_from", "issue_no").sortWithinPartitions("range_from", "issue_no")
+     .select("range_from", "payload").write.mode("errorifexists").partitionBy("range_from").text(path))
+    return rows
 
 
 def payload_sink(spark: SparkSession, payloads: DataFrame, gaps: DataFrame, start: int, stop: int,
@@ -159,9 +195,7 @@ def payload_sink(spark: SparkSession, payloads: DataFrame, gaps: DataFrame, star
     file-name order are the payloads in ascending number.  Returns the written
     rows: issue_no, seq (1-based over the output) and payload.
     """
-    bad = unresolved_in(gaps, start, stop)
-    if bad:
-        raise UnresolvedRange(f"range ({start}, {stop}] has unresolved numbers: {bad}")
+    refuse_unresolved(gaps, start, stop)
     lo = gaps.agg(F.min("issue_no")).first()[0]
     first = max(start + 1, lo if lo is not None else start + 1)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -203,7 +237,7 @@ PAYLOAD_BLOCK = 100_000
 def write_payload_table(payloads: DataFrame, path: str) -> None:
     """Write (issue_no, payload) partitioned by blocks of consecutive numbers."""
     (payloads.select("issue_no", "payload", F.floor(F.col("issue_no") / PAYLOAD_BLOCK).alias("block"))
-     .repartition("block").sortWithinPartitions("issue_no")
+     .repartitionByRange("block", "issue_no").sortWithinPartitions("block", "issue_no")
      .write.mode("errorifexists").partitionBy("block").parquet(path))
 
 
@@ -226,7 +260,7 @@ def upsert_payloads_in_place(spark: SparkSession, path: str, new: DataFrame) ->
         .when(F.col("payload") == F.col("new_payload"), "unchanged").otherwise("updated").alias("change"))
     # cut the lineage to the files about to be replaced
     merged = merged.checkpoint(eager=True)
-    (merged.select("issue_no", "payload", "block").repartition("block").sortWithinPartitions("issue_no")
+    (merged.select("issue_no", "payload", "block").repartitionByRange("block", "issue_no").sortWithinPartitions("block", "issue_no")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("block").parquet(path))
     changes = merged.select("issue_no", "change")
     return (spark.read.parquet(path).join(changes, "issue_no", "left")

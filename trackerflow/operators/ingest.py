@@ -199,14 +199,20 @@ def _reasons_sql(cfg: MigrationConfig) -> str:
 
 # ---------------------------------------------------------------- operators
 def parse_responses(snapshot: DataFrame) -> DataFrame:
-    """Add ``v``, the payload parsed once as VARIANT (null when it is not JSON).
+    """Add ``v``, the payload parsed once as VARIANT (null when it is not one JSON value).
+
+    The parser stops after the first value.  The payload is therefore parsed as
+    the first of two elements of a list whose second is the payload's own
+    checksum: text after the value, or a bracket that closes the list, moves it.
 
     ``v`` is the output of a one-row generator rather than a projection: the
     optimizer would otherwise push any later filter on a derived column (such
     as ``usable``) below the parse and substitute the parse into every one of
     its many references, parsing each payload dozens of times.
     """
-    return _once(snapshot, "v", F.try_parse_json(F.col("payload")))
+    pair = _once(snapshot, "_pair", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), F.md5("payload"), F.lit('"]'))))
+    whole = F.expr("try_variant_get(_pair, '$[1]', 'string') = md5(payload)")
+    return _once(pair, "v", F.when(whole, F.expr("variant_get(_pair, '$[0]', 'variant')"))).drop("_pair")
 
 
 def _state(cfg: MigrationConfig) -> Column:

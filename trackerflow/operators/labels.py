@@ -92,6 +92,12 @@ def label_frequency(labels: DataFrame) -> DataFrame:
     return ranked.select("label", "n_issues", F.col("rank").cast("int").alias("rank"))
 
 
+def label_census_by_year(decoded: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Issues per label and UTC year of creation; a repeat within one issue counts once."""
+    return (decoded.select(F.year("created").alias("year"), F.explode(F.array_distinct(final_labels(cfg))).alias("label"))
+            .groupBy("label", "year").agg(F.count(F.lit(1)).alias("n_issues")))
+
+
 def label_drops(decoded: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Rewritten candidates that the allow-list removes, per (candidate, source)."""
     allowed = F.array(*[F.lit(x) for x in cfg.allowed_labels])

@@ -42,18 +42,38 @@ def payload_sink(spark: SparkSession, folder: str, start: int = 0, stop: int | N
                  out: str | None = None) -> DataFrame:
     """Write the payloads of numbers start < n <= stop (default: the whole range) as ordered
     JSON lines.  Refuses a range holding an unresolved number, writing nothing."""
+    checked = Tables(spark, folder)
+    stop = (checked.bounds[1] or 0) if stop is None else stop
+    X.refuse_unresolved(checked.gaps, start, stop)
     t = Tables(spark, folder, materialize=True)
-    stop = (t.bounds[1] or 0) if stop is None else stop
     return X.payload_sink(spark, t.payloads, t.gaps, start, stop, _out(spark, out, "payloads"))
 
 
 def migrate_issues(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None,
                    out: str | None = None) -> DataFrame:
     """End-to-end migration of a range: classify, decode and quarantine, fill gaps with
-    tombstones, refuse ranges with unresolved numbers, write ordered payload files."""
+    tombstones, refuse ranges with unresolved numbers, write ordered payload files.
+
+    The rejects stand in ``<out>-quarantine``, also when the range is refused.
+    """
+    out = _out(spark, out, "payloads")
+    t = Tables(spark, folder)
+    G.issue_rejects(t.snapshot, t.cfg).write.mode("errorifexists").parquet(out.rstrip("/") + "-quarantine")
     return payload_sink(spark, folder, start, stop, out)
 
 
+def issue_export_range(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None,
+                       out: str | None = None) -> DataFrame:
+    """Payload files for every stretch of a range without unresolved numbers, ready for upload.
+
+    Each stretch has its own folder of ordered JSON lines; unresolved numbers
+    separate stretches and don't stop the job.
+    """
+    t = Tables(spark, folder, materialize=True)
+    stop = (t.bounds[1] or 0) if stop is None else stop
+    return X.range_sink(t.payloads, X.clean_ranges(t.gaps, start, stop), _out(spark, out, "ranges"))
+
+
 def catalog_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Milestone and allowed-label creation records, written as JSON text partitioned by kind."""
     t = Tables(spark, folder)

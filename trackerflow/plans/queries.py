@@ -21,6 +21,7 @@ from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
 from trackerflow.operators import mapping as M
 from trackerflow.plans.tables import Tables
+from trackerflow.session import stored
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
@@ -42,9 +43,12 @@ def response_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def issue_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reason an 'ok' response cannot be decoded, one row per (issue, field, reason)."""
+    """Every reason an 'ok' response cannot be decoded, one row per (issue, field, reason).
+
+    The rows are written to a quarantine table and read back from it.
+    """
     t = tables(spark, folder)
-    return G.issue_rejects(t.snapshot, t.cfg)
+    return stored(G.issue_rejects(t.snapshot, t.cfg), "quarantine")
 
 
 def issue_core(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +153,12 @@ def label_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return L.label_frequency(single(spark, folder).labels)
 
 
+def label_census_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues per final label and year of creation, to see how the use of labels drifts."""
+    t = single(spark, folder)
+    return L.label_census_by_year(t.decoded, t.cfg)
+
+
 def label_drops(spark: SparkSession, folder: str) -> DataFrame:
     t = single(spark, folder)
     return L.label_drops(t.decoded, t.cfg)
@@ -195,7 +205,8 @@ def corpus_to_markdown(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return C.conversion_audit(tables(spark, folder).converted)
+    """Bodies that the conversion changes, written to a review table and read back from it."""
+    return stored(C.conversion_audit(single(spark, folder).converted), "review")
 
 
 def mention_audit(spark: SparkSession, folder: str) -> DataFrame:

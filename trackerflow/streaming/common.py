@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trackerflow.session import is_folder, path_exists
+
 BATCH = "batch_id"
 
 
@@ -25,7 +27,7 @@ def file_stream(spark: SparkSession, source: str, schema, files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if not os.path.isdir(source.removeprefix("file:")) and not any(ch in source for ch in "*?[{"):
+    if not any(ch in source for ch in "*?[{") and not is_folder(spark, source):
         # a single file: address it as a one-name glob under its folder, which
         # then serves as the base path of the (unpartitioned) source
         folder, name = os.path.split(source.rstrip("/"))
@@ -46,8 +48,7 @@ def append_changes(table: str):
 
 def seed_changes(initial: DataFrame, table: str) -> None:
     """Write the starting rows of a change table (batch id -1) unless they exist already."""
-    marker = os.path.join(table.removeprefix("file:"), f"{BATCH}=-1")
-    if os.path.exists(marker):
+    if path_exists(initial.sparkSession, f"{table}/{BATCH}=-1"):
         return
     initial.withColumn(BATCH, F.lit(-1).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(table)
 

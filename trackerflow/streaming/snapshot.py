@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.operators.snapshot import choose, fetched_side, number_of, stored_side
-from trackerflow.session import new_output_dir, prepare
+from trackerflow.session import new_output_dir, path_exists, prepare
 from trackerflow.streaming.common import (
     BATCH, current, file_stream, run_until_caught_up, seed_changes)
 
@@ -36,7 +36,7 @@ def snapshot_ingest(spark: SparkSession, stored: DataFrame, log_source: str, out
     """
     prepare(spark)
     stored_path = os.path.join(out, "stored")
-    if not os.path.exists(stored_path.removeprefix("file:")):
+    if not path_exists(spark, stored_path):
         stored_side(stored, cfg).write.parquet(stored_path)
     table = os.path.join(out, "snapshot")
     base = spark.read.parquet(stored_path)
