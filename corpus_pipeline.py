@@ -15,9 +15,11 @@ from trackerflow.session import stored
 
 
 def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose decision is ``kept``; rows that repeat an id become one."""
-    chosen = decisions.where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(chosen, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """The documents whose decision is ``kept``.
+
+    Rows that repeat an id become one.  Rows without an id can't be traced and are left out.
+    """
+    return docs.join(decisions.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from trackerflow.llm.words import small_batches
 
 END = 0  # the id that closes every document
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
-CACHE = 1 << 20  # words whose ids a Python worker remembers
+CACHE = 1 << 19  # words whose ids a Python worker remembers
 
 
 class WordCache(dict):
@@ -87,7 +87,7 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, id_col: str = "do
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = word_cache(tokenizer)
         end = np.array([END], dtype="<u4").tobytes()
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 2 << 20):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
             for row, ids in enumerate(cache.encode_all([text or "" for text in batch.column("text").to_pylist()])):
                 ids += end
