@@ -8,11 +8,13 @@ crosses documents.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,47 +23,52 @@ from trackerflow.llm.words import small_batches
 
 END = 0  # the id that closes every document
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
-CACHE = 1 << 19  # words whose ids a Python worker remembers
+# how byte-level tokenizers split a text before merging
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class WordCache(dict):
-    """Token ids of the words seen so far, as little-endian unsigned 32-bit integers.
+class ByteEncoder:
+    """Token ids of texts under a byte-level tokenizer file.
 
-    A byte-level tokenizer never joins a word with the space before the next
-    one, so the ids of a text are those of its words, each with its space.
+    tiktoken merges the same byte pairs several times faster than the tokenizers
+    library.  It takes the texts when the file splits them by the usual pattern
+    and numbers its tokens in the order of the merges, so that ids can't differ.
+    The tokenizers library encodes the others, and texts that hold a special
+    token or a run of white space too long for tiktoken's pattern.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        words = [text.replace("\n", " \n").split(" ") for text in texts]
-        new = set().union(*(w[1:] for w in words)).difference(self)
-        if len(self) + len(new) > CACHE:
-            self.clear()
-            new = set().union(*(w[1:] for w in words))
-        plain = [w for w in new if len(w.split()) == 1 and not w[-1].isspace() and (w[0] == "\n" or not w[0].isspace())]
-        # other white space, or none of a word, may join with its neighbours: such texts are encoded as a whole
-        self.update(dict.fromkeys(new.difference(plain)))
-        encoded = self.tokenizer.encode_batch_fast([w if w[0] == "\n" else " " + w for w in plain], add_special_tokens=False)
-        self.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(plain, encoded))
-        out = []
-        for text, parts in zip(texts, words):
-            ids = [self[w] for w in parts[1:]]
-            whole = None in ids or parts[0][-1:].isspace() or "<|" in text
-            out.append(self.encode(text) if whole else self.encode(parts[0]) + b"".join(ids))
-        return out
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.special = [token["content"] for token in content["added_tokens"]]
+        model, split = content["model"], content["pre_tokenizer"] or {}
+        vocab = {token: number for token, number in model["vocab"].items() if token not in self.special}
+        merged = [vocab.get("".join(m.split(" ") if isinstance(m, str) else m), -1) for m in model.get("merges", [])]
+        plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+                 and not content["normalizer"] and merged == list(range(256, len(vocab))))
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=byte_ranks(vocab), special_tokens={}) if plain else None
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.fast and not any(token in text for token in self.special):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # the pattern gives up on very long runs of white space
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+def byte_ranks(vocab: dict[str, int]) -> dict[bytes, int]:
+    """The vocabulary by bytes: printable bytes stand for themselves in the file, the others for U+0100 onwards."""
+    hidden = [b for b in range(256) if chr(b) not in vocab]
+    byte = {chr(b): b for b in range(256) if chr(b) in vocab} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    return {bytes(byte[char] for char in token): number for token, number in vocab.items()}
 
 
 @lru_cache(maxsize=1)
-def word_cache(path: str) -> WordCache:
-    """The cache of this Python worker, which serves all its tasks."""
-    return WordCache(path)
+def encoder(path: str) -> ByteEncoder:
+    """The encoder of this Python worker, which serves all its tasks."""
+    return ByteEncoder(path)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -85,12 +92,11 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 1024, id_col: str = "do
         raise ValueError("longest must be a power of two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_cache(tokenizer)
-        end = np.array([END], dtype="<u4").tobytes()
+        encode = encoder(tokenizer).encode
         for batch in small_batches(batches, "text", 2 << 20):
             rows, starts, lengths, pieces, totals = [], [], [], [], []
-            for row, ids in enumerate(cache.encode_all([text or "" for text in batch.column("text").to_pylist()])):
-                ids += end
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                ids = np.append(encode(text or ""), END).astype("<u4").tobytes()
                 start = 0
                 for length in piece_lengths(len(ids) // 4, longest):
                     rows.append(row)
