@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
+
 MAX_POLL = 40
 SETTLED = ("imported", "failed")
 HEADERS = {"retry_after": "Retry-After", "rate_limit": "X-RateLimit-Limit",
@@ -64,6 +66,21 @@ def import_reconcile(exported: DataFrame, log: DataFrame) -> DataFrame:
                     F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "deciding_payload"))
 
 
+def redirect_map(reconciled: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The old and the new address of every imported issue.
+
+    ``in_place`` tells whether the issue kept its number, so that short
+    references such as '#12' still point at it; it is null when the new address
+    doesn't end in a number.
+    """
+    url = "variant_get(try_parse_json(deciding_payload), '$.issue_url')"
+    return (reconciled.where(F.col("outcome") == "imported")
+            .select("issue_no", F.concat(F.lit(f"{cfg.base_url}/browse/{cfg.key_prefix}"), F.col("issue_no")).alias("source_url"),
+                    F.expr(f"CASE WHEN schema_of_variant({url}) = 'STRING' THEN string({url}) END").alias("target_url"))
+            .withColumn("target_no", F.regexp_extract("target_url", r"/([0-9]+)\z", 1).try_cast("bigint"))
+            .withColumn("in_place", F.col("target_no") == F.col("issue_no")))
+
+
 def import_failures(reconciled: DataFrame) -> DataFrame:
     """One row per error of each failed import; unreadable or error-less failures keep raw text."""
     failed = reconciled.where(F.col("outcome") == "failed").select(

@@ -379,6 +379,70 @@ def issue_core(decoded: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> Dat
         F.size("fix_versions").alias("n_fix_versions"))
 
 
+# ---------------------------------------------------------------- fields without a place in the target
+PLAIN_TEXTS = ("customfield_10106", "customfield_10200", "customfield_10201", "customfield_10202")
+
+
+def _text(name: str) -> Column:
+    """A field's text; null for any other JSON value."""
+    return F.expr(f"CASE WHEN {_is_str(_field(name))} THEN variant_get({_field(name)}, '$', 'string') END")
+
+
+def _number(name: str) -> Column:
+    """A field's JSON number; null for any other JSON value."""
+    is_number = f"coalesce({_kind(_field(name))} rlike '^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)', false)"
+    return F.expr(f"CASE WHEN {is_number} THEN try_variant_get({_field(name)}, '$', 'double') END")
+
+
+def _decodable(valid: DataFrame) -> DataFrame:
+    return valid.where((F.col("state") == "ok") & (F.size("reasons") == 0))
+
+
+def extra_fields(valid: DataFrame) -> DataFrame:
+    """The known source fields that no other table shows, typed, one row per issue that decodes.
+
+    A member that is absent, JSON null or of another type is null.  ``subtasks``
+    is always empty, since issues with subtasks don't decode.
+    """
+    texts = _array(_field("customfield_10101"))
+    return _decodable(valid).select(
+        "issue_no", F.expr(f"try_variant_get({_field('project')}, '$.key', 'string')").alias("project"),
+        parse_instant(_text("lastViewed")).alias("last_viewed"), parse_instant(_text("duedate")).alias("due_date"),
+        F.expr(f"CASE WHEN forall({texts}, e -> {_is_str('e')}) THEN "
+               f"transform({texts}, e -> variant_get(e, '$', 'string')) END").alias("customfield_10101"),
+        *[_text(name).alias(name) for name in PLAIN_TEXTS],
+        F.array().cast("array<string>").alias("subtasks"), _number("workratio").cast("float").alias("workratio"))
+
+
+def export_losses(valid: DataFrame) -> DataFrame:
+    """Per source field that the payloads leave out: how many issues and values would be lost.
+
+    Always one row per field, also when nothing is lost.  All counts come from
+    one pass over the issues.
+    """
+    def member(name: str, path: str, kind: str) -> str:
+        return f"try_variant_get({_field(name)}, '{path}', '{kind}')"
+
+    creator, reporter = (member(name, "$.self", "string") for name in ("creator", "reporter"))
+    work = _number("workratio")
+    values = {
+        "creator": F.expr(f"int({creator} IS NOT NULL AND NOT {creator} <=> {reporter})"),
+        "votes": F.expr(member("votes", "$.votes", "bigint")),
+        "watches": F.expr(member("watches", "$.watchCount", "bigint")),
+        **{name: F.expr(f"array_size({_array(_field(name))})")
+           for name in ("attachment", "customfield_10005", "customfield_10101")},
+        "workratio": (work != -1).cast("int"),
+        **{name: F.expr(f"int({_field(name)} IS NOT NULL AND NOT is_variant_null({_field(name)}))")
+           for name in ("lastViewed", "duedate", *PLAIN_TEXTS)},
+    }
+    lost = _decodable(valid).select("issue_no", *[F.coalesce(v, F.lit(0)).cast("bigint").alias(n) for n, v in values.items()])
+    sums = lost.agg(*[F.struct(F.lit(name).alias("field"), F.count_if(F.col(name) > 0).alias("n_issues"),
+                               F.coalesce(F.sum(name), F.lit(0)).alias("n_values"),
+                               F.min(F.when(F.col(name) > 0, F.col("issue_no"))).alias("first_issue_no")).alias(name)
+                      for name in values])
+    return sums.select(F.inline(F.array(*values)))
+
+
 # ---------------------------------------------------------------- numbering
 def number_range(spark: SparkSession, snapshot: DataFrame, lo=None, hi=None) -> tuple:
     """LO..HI of the issue numbers: given bounds, else the smallest and largest stored number."""

@@ -57,6 +57,16 @@ def issue_core(spark: SparkSession, folder: str) -> DataFrame:
     return G.issue_core(t.decoded, t.cfg)
 
 
+def issue_extra_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The known source fields of decoded issues that no other table shows."""
+    return G.extra_fields(single(spark, folder).valid)
+
+
+def export_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """How many issues and values each source field loses because the payloads leave it out."""
+    return G.export_losses(single(spark, folder).valid)
+
+
 def gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """One row per number of the snapshot's range: live, deleted or unresolved."""
     return single(spark, folder).gaps.select("issue_no", "request_key", "status", "is_moved")
@@ -246,6 +256,11 @@ def import_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return single(spark, folder).reconciled.drop("deciding_payload")
 
 
+def redirect_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The old and the new address of every imported issue, and whether it kept its number."""
+    return I.redirect_map(single(spark, folder).reconciled)
+
+
 def import_failures(spark: SparkSession, folder: str) -> DataFrame:
     return I.import_failures(single(spark, folder).reconciled)
 
