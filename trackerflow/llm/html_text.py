@@ -31,6 +31,7 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split())
 # elements that never hold text of the article
 SILENT = frozenset("aside button canvas dialog footer form iframe menu nav object search select svg title".split())
+MARKED = ("article", "main")  # elements that announce an article
 # parts of class names, ids and roles that mark text around the article
 AROUND = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
@@ -44,6 +45,7 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"<>]*"|'[^'<>]*'|=\s*"[^"]*"|=\s*'[^']*'|[^<>"'])*+)["']?[^<>]*>|<[!?/][^<>]*>|[^<]+|<""",
     re.S | re.I)
+ABSENT = re.compile(r"(?<![\w-])(?:has|with|no|without)-[\w-]+")  # "has-sidebar" tells of a neighbour, not of the block
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
@@ -54,6 +56,12 @@ class Block:
     kind: str
     silent: bool = False
     items: list = field(default_factory=list)
+    size: int = 0  # characters of text inside
+    articles: int = 0  # announced articles inside
+
+    @property
+    def tag(self) -> str:
+        return self.kind.split(".")[0]
 
 
 def read_page(page: str) -> Block:
@@ -96,16 +104,46 @@ def read_page(page: str) -> Block:
             stack.pop()
         marks = " ".join("".join(m) for m in MARKS.findall(token[4])).lower() if token[4] else ""
         inside = any(b.kind.split(".")[0] in ("article", "main") for b in stack)
-        words = set(re.split(r"[^a-z]+", marks))
+        words = set(re.split(r"[^a-z]+", ABSENT.sub("", marks)))
         silent = name in SILENT or not AROUND.isdisjoint(words) or (not inside and (name == "header" or "header" in words))
-        block = Block(f"{name}.{marks}" if marks else name, stack[-1].silent or (silent and name not in ("html", "body", "main")))
+        block = Block(f"{name}.{marks}" if marks else name, silent and name not in ("html", "body", "main"))
         stack[-1].items.append(block)
         if name != "hr" and len(stack) < DEPTH:
             stack.append(block)
     end_line()
+    measure(root)
+    hear(root, root)
     return root
 
 
+def measure(block: Block) -> None:
+    """Set ``size`` and ``articles`` of a block and all blocks inside."""
+    for item in block.items:
+        if isinstance(item, str):
+            block.size += len(item)
+        else:
+            measure(item)
+            block.size += item.size
+            block.articles += item.articles + (item.tag in MARKED)
+
+
+def hear(block: Block, page: Block) -> None:
+    """Let silent blocks speak that wrap the article; the blocks inside are judged one by one.
+
+    A form or a block with a telling class wraps it when an announced article
+    is inside, or most text of a page that announces none.  Elements such as
+    ``aside`` must hold all announced articles, as they may hold teasers.
+    """
+    for item in block.items:
+        if isinstance(item, Block):
+            if item.silent:
+                loose = item.tag == "form" or item.tag not in SILENT
+                wraps = item.articles > 0 and (loose or item.articles == page.articles)
+                most = loose and (not page.articles or item.tag in MARKED) and 2 * item.size > page.size
+                item.silent = not (wraps or most)
+            hear(item, page)
+
+
 # A wrapper is [kind, text, size, pages, parts]: a text part has the kind "#" and its constant text, or None for a
 # slot; size counts the characters of slots below it, pages how many of the host's pages have it.
 
