@@ -1,11 +1,11 @@
 """Main text of web pages through wrappers inferred from pages of the same host.
 
-A page is read as a tree of block elements.  Trees of one host are aligned one
-after the other: neighbours of one kind become a repeated group, blocks that
-only some pages have an optional one, and texts that differ a slot.  The result
-is a union-free regular expression over blocks, the host's wrapper.  Text that
-the wrapper holds as a constant belongs to the template, and its heaviest
-branch of slots is where the host puts its articles.
+A page is read as a tree of block elements.  The trees of a host's pages are
+aligned by the blocks' names: blocks of one name under the same blocks are one
+place of the host's wrapper, a repeated or optional one if need be.  Lines that
+most pages with a place repeat there are constants and belong to the template;
+the others fill slots.  The branch with most text in slots is where the host
+puts its articles; ``article`` and ``main`` elements are a hint for it.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,7 +24,9 @@ from pyspark.sql import functions as F
 
 from trackerflow.session import stored
 
-SAMPLES = 8  # pages of a host that its wrapper is inferred from, chosen by hash
+COPIES = 3  # fewest pages that show a line to be constant
+HEAVY = 0.6  # share of a host's changing text that its main branch holds at least
+FAIR = 0.2  # share of it from which on announced articles are the main branch
 
 # elements that end a line of text
 BLOCKS = frozenset(
@@ -32,6 +36,8 @@ BLOCKS = frozenset(
 # elements that never hold text of the article
 SILENT = frozenset("aside button canvas dialog footer form iframe menu nav object search select svg title".split())
 MARKED = ("article", "main")  # elements that announce an article
+ANNOUNCED = re.compile("/(article|main)(-|/|$)")  # places inside them
+PLACES = pa.list_(pa.struct({"place": pa.string(), "keys": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}))
 # parts of class names, ids and roles that mark text around the article
 AROUND = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
@@ -144,120 +150,93 @@ def hear(block: Block, page: Block) -> None:
             hear(item, page)
 
 
-# A wrapper is [kind, text, size, pages, parts]: a text part has the kind "#" and its constant text, or None for a
-# slot; size counts the characters of slots below it, pages how many of the host's pages have it.
+def spots(block: Block, place: str = "") -> Iterator[tuple[str, str]]:
+    """``place, line`` of every line of text outside silent blocks, in page order.
 
-
-def wrap(block: Block) -> list:
-    """The wrapper of one page, with neighbours of one kind folded into a repeated group."""
-    parts = []
+    A place names the blocks around the line that have a class, id or role or
+    announce an article, from the outermost on.  Numbers in names don't count,
+    as they often differ from page to page.
+    """
     for item in block.items:
-        part = ["#", item, len(item), 1, []] if isinstance(item, str) else wrap(item)
-        if parts and parts[-1][0] == part[0]:
-            parts[-1] = align(parts[-1], part, 0)
-        else:
-            parts.append(part)
-    return [block.kind, None, 0 if block.silent else sum(p[2] for p in parts), 1, parts]
-
-
-def align(a: list, b: list, pages: int = 1) -> list:
-    """The wrapper that covers ``a`` and ``b``, two parts of one kind."""
-    return [a[0], a[1] if a[1] == b[1] else None, a[2] + b[2], a[3] + pages * b[3], align_parts(a[4], b[4], pages)]
-
-
-def align_parts(a: list, b: list, pages: int) -> list:
-    """Both rows of parts in one: equal kinds meet along a longest common row, the others stay as optional parts."""
-    common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            common[i][j] = common[i + 1][j + 1] + 1 if a[i][0] == b[j][0] else max(common[i + 1][j], common[i][j + 1])
-    out, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if a[i][0] == b[j][0]:
-            out.append(align(a[i], b[j], pages))
-            i, j = i + 1, j + 1
-        elif common[i + 1][j] >= common[i][j + 1]:
-            out.append(a[i])
-            i += 1
-        else:
-            out.append(b[j])
-            j += 1
-    return out + a[i:] + b[j:]
+        if isinstance(item, str):
+            yield place, item
+        elif not item.silent:
+            marks = item.kind[len(item.tag) + 1:]
+            name = f"{item.tag}-{zlib.crc32(re.sub('[0-9]+', '0', marks).encode()):08x}" if marks else item.tag
+            yield from spots(item, f"{place}/{name}" if marks or item.tag in MARKED else place)
+
 
+def line_key(place: str, line: str) -> int:
+    return int.from_bytes(blake2b(f"{place}\n{line}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
-def infer(pages: list[str]) -> dict:
-    """``template``: texts that all pages share; ``main``: the kinds on the way to the block that holds the articles.
 
-    Equal pages count once.  Fewer than three different pages show no template.
+def summary(page: str) -> dict:
+    """What a page adds to its host's wrapper: the keys and sizes of its lines by place.
+
+    ``body`` is the key of the longest line, in the announced article if there
+    is one.  Copies of an article share it, even if they aren't quite equal.
     """
-    trees = [wrap(read_page(page)) for page in sorted(set(pages))]
-    if not trees:
-        return {"template": [], "main": []}
-    wrapper = trees[0]
-    for tree in trees[1:]:
-        wrapper = align(wrapper, tree)
-    template, main = [], []
-
-    def constants(part: list) -> None:
-        if part[0] == "#" and part[1] is not None and part[3] == len(trees) >= 3:
-            template.append(part[1])
-        for inner in part[4]:
-            constants(inner)
-
-    constants(wrapper)
-    while True:
-        heavy = [p for p in wrapper[4] if p[2] > 0.6 * wrapper[2] and any(q[0] != "#" for q in p[4])]
-        if not heavy:
-            return {"template": template, "main": main}
-        wrapper = heavy[0]
-        main.append(wrapper[0])
+    places, longest = {}, (False, 0, "")
+    for place, line in spots(read_page(page)):
+        places.setdefault(place, {})[line_key(place, line)] = len(line)
+        longest = max(longest, (announced(place), len(line), line))
+    return {"body": line_key("", longest[2]),
+            "places": [{"place": p, "keys": list(lines), "sizes": list(lines.values())} for p, lines in places.items()]}
+
+
+def announced(place: str) -> bool:
+    return ANNOUNCED.search(place) is not None
 
 
 def main_text(page: str, wrapper: dict) -> str:
-    """The article of a page: its lines of text in page order."""
-    root = read_page(page)
-    template = set(wrapper["template"])
-
-    def articles(block: Block) -> Iterator[Block]:
-        for item in block.items:
-            if isinstance(item, Block) and not item.silent:
-                if item.kind.split(".")[0] in ("article", "main"):
-                    yield item
-                else:
-                    yield from articles(item)
-
-    def lines(block: Block, known: set) -> Iterator[str]:
-        for item in block.items:
-            if isinstance(item, str):
-                if item not in known:
-                    yield item
-            elif not item.silent:
-                yield from lines(item, known)
-
-    marked = [line for article in articles(root) for line in lines(article, set())]
-    if marked:
-        return "\n".join(marked)
-    at = [root]
-    for kind in wrapper["main"]:
-        at = [item for block in at for item in block.items if isinstance(item, Block) and item.kind == kind] or at
-    return "\n".join(line for block in at for line in lines(block, template))
+    """The article of a page: the lines of its host's main branch that aren't constant there, in page order."""
+    found = list(spots(read_page(page)))
+    main = wrapper["main"]
+    branch = [s for s in found if (announced(s[0]) if main is None else f"{s[0]}/".startswith(f"{main}/"))] or found
+    return "\n".join(line for place, line in branch if (main is None and branch is not found) or line_key(place, line) not in wrapper["template"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper``: one wrapper per host, from up to ``SAMPLES`` of its pages.
+    """``host, wrapper``: one wrapper per host, from all of its pages.
 
-    Each map task keeps at most that many pages of a host, so a host may have any share of the pages.
-    """
-    chosen = [F.min_by("html", F.xxhash64("page_id", F.lit(k))).alias(f"page{k}") for k in range(SAMPLES)]
+    ``template`` holds the keys of constant lines: those on at least ``COPIES``
+    pages and on more than half of the pages that have their place.  Pages with
+    copies of one article count once.  ``main`` is the innermost place that
+    holds most of the host's changing text, or null if announced articles hold
+    a fair share of it.
 
+    Places and lines are counted as rows of their own, so no task handles all
+    pages of a host.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [json.dumps(infer([p for p in group if p])) for group in batch.column("samples").to_pylist()]
-            yield pa.record_batch([batch.column("host"), pa.array(made)], names=["host", "wrapper"])
-
-    samples = pages.where("html is not null").groupBy("host").agg(*chosen)
-    return samples.select("host", F.array(*[f"page{k}" for k in range(SAMPLES)]).alias("samples")).mapInArrow(
-        run, "host string, wrapper string")
+            made = [summary(page) for page in batch.column("html").to_pylist()]
+            yield pa.record_batch([batch.column("host"), pa.array([m["body"] for m in made], pa.int64()),
+                                   pa.array([m["places"] for m in made], PLACES)], names=["host", "body", "places"])
+
+    read = pages.where("html is not null").select("host", "html").mapInArrow(
+        run, "host string, body long, places array<struct<place string, keys array<long>, sizes array<int>>>")
+    different = stored(read.groupBy("host", "body").agg(F.min_by("places", F.xxhash64("places")).alias("places")), "places")
+    at = different.select("host", F.inline("places")).withColumn("spot", F.xxhash64("place"))
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    places = at.groupBy("host", "spot").agg(F.first("place").alias("place"), F.count(F.lit(1)).alias("pages"), F.sum(size).alias("size"))
+    lines = (at.select("host", "spot", F.inline(F.arrays_zip("keys", "sizes"))).groupBy("host", "spot", "keys")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("sizes").alias("constant")).where(F.col("n") >= COPIES))
+    constants = stored(lines.join(places.select("host", "spot", "pages"), ["host", "spot"]).where("2 * n > pages"), "constants")
+    slots = (places.join(constants.groupBy("host", "spot").agg(F.sum("constant").alias("constant")), ["host", "spot"], "left")
+             .select("host", "place", (F.col("size") - F.coalesce("constant", F.lit(0))).alias("size")))
+    parts = F.split("place", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    branches = slots.select("host", F.explode(around).alias("place"), "size").groupBy("host", "place").agg(F.sum("size").alias("size"))
+    totals = slots.groupBy("host").agg(F.sum("size").alias("total"),
+                                       F.sum(F.when(F.col("place").rlike(ANNOUNCED.pattern), F.col("size"))).alias("announced"))
+    heavy = (branches.join(totals, "host").where(F.col("size") >= HEAVY * F.col("total"))  # at most one branch at each depth
+             .groupBy("host").agg(F.max_by("place", F.length("place")).alias("main"),
+                                  F.first(F.coalesce(F.col("announced") > FAIR * F.col("total"), F.lit(False))).alias("announced")))
+    template = constants.groupBy("host").agg(F.sort_array(F.collect_list("keys")).alias("template"))
+    main = F.when(~F.col("announced"), F.col("main")).alias("main")
+    return heavy.join(template, "host", "left").select("host", F.to_json(F.struct(
+        F.coalesce("template", F.array().cast("array<long>")).alias("template"), main), {"ignoreNullFields": "false"}).alias("wrapper"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -275,10 +254,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     @F.arrow_udf("string")
     def text(html_column: pa.Array, wrapper_column: pa.Array) -> pa.Array:
-        read = {None: {"template": [], "main": []}}
+        read = {None: {"template": [], "main": ""}}
         for wrapper in wrapper_column.unique().to_pylist():
             if wrapper is not None:
                 read[wrapper] = json.loads(wrapper)
+                read[wrapper]["template"] = set(read[wrapper]["template"])
         return pa.array([main_text(page or "", read[wrapper]) for page, wrapper in
                          zip(html_column.to_pylist(), wrapper_column.to_pylist())], pa.string())
 
