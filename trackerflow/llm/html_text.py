@@ -193,7 +193,7 @@ def main_text(page: str, wrapper: dict) -> str:
     found = list(spots(read_page(page)))
     main = wrapper["main"]
     branch = [s for s in found if (announced(s[0]) if main is None else f"{s[0]}/".startswith(f"{main}/"))] or found
-    return "\n".join(line for place, line in branch if (main is None and branch is not found) or line_key(place, line) not in wrapper["template"])
+    return "\n".join(line for place, line in branch if line_key(place, line) not in wrapper["template"])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
