@@ -16,19 +16,46 @@ from pyspark.sql import functions as F
 
 from trackerflow.session import stored
 
+# what stands before a secret: a telling name with its separator and quotes, or the scheme of an authorisation header
+SCHEME = r"(?i:(?:bearer|basic)\s{1,2})"
+LABEL = (r"(?i:token|passw(?:or)?d|passphrase|pwd|secret|credentials?|(?:api|access|account|auth|private|encryption)[_-]?key)"
+         r"(?:[_-]\w{1,40}|[A-Z]\w{0,40}|s?\d{0,3})(?:\\?[\x22'])?\s{0,2}(?::=|=>|[=:])\s{0,2}")
+# keys that are known by how they begin
+PREFIX = (r"(?:(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)|(?:gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|[sr]k_(?:live|test)_|sk-|npm_|hf_)(?=[\w-]{16})"
+          r"|AIza(?=[\w-]{35})|eyJ(?=[\w-]{8,}\.[\w-]{8,}))")
+PEM = r"[A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+TITLE = (r"(?:Mr|Mrs|Ms|Miss|Mx|Dr|Prof|Professor|Sir|Madam|Herr|Frau|Señor|Señora|Sr|Sra|Monsieur|Madame|Mme|Signor|Signora|"
+         r"Господин|Госпожа)\.? ")
+WOMEN = ("Alice Amanda Amy Andrea Angela Anna Anne Barbara Betty Carol Caroline Catherine Christine Claudia Deborah Diana Donna Dorothy "
+         "Elena Elizabeth Emily Emma Fatima Hannah Helen Ingrid Isabella Jane Janet Jennifer Jessica Joan Julia Julie Karen Kate "
+         "Katherine Laura Linda Lisa Lucy Margaret Maria Marie Martha Mary Melissa Michelle Monika Nancy Natalia Nicole Olga Olivia "
+         "Pamela Patricia Rachel Rebecca Ruth Samantha Sandra Sara Sarah Sharon Sofia Sophie Stephanie Susan Teresa Ursula "
+         "Анна Вера Екатерина Елена Ирина Людмила Мария Наталья Нина Ольга Светлана Татьяна").split()
+MEN = ("Adam Ahmed Alan Albert Alexander Ali Andreas Andrew Anthony Antonio Arthur Benjamin Bernard Brian Carlos Charles Christopher "
+       "Daniel David Dennis Donald Douglas Edward Eric Ferdinand Francisco Frank Franz Fred Gary George Gregory Hans Harry Heinrich "
+       "Henry Ivan Jack Jacob James Jason Jean Jeffrey Jerry Joe John Jonathan Jorge José Joseph Joshua Juan Justin Karl Kenneth Kevin "
+       "Klaus Larry Luis Marco Martin Matthew Michael Miguel Mohammed Muhammad Nicholas Oliver Oscar Otto Patrick Paul Pedro Peter "
+       "Philip Pierre Ralph Raymond Richard Robert Roger Ronald Ryan Samuel Scott Simon Stefan Stephen Steven Thomas Timothy Victor "
+       "Walter William Wolfgang Александр Алексей Андрей Виктор Владимир Дмитрий Иван Максим Михаил Николай Олег Павел Сергей").split()
+SURNAME = r"(?: \p{Lu}\.){0,2} \p{Lu}[\p{L}'’-]+"
+HEX4, V6_END = "[0-9A-Fa-f]{1,4}", r"(?![\w:]|\.\d)"
 KINDS = {  # in the order in which they are tried
+    "private key": rf"-----BEGIN {PEM}(?:[\s\S]{{0,20000}}?-----END {PEM}|(?:(?:\s|\\n){{0,4}}[\w+/=]{{16,}}+)*+)",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\s{0,2}[=:]\s{0,2}[\x22']?)[\w/+.-]{6,}+",
+    "secret": rf"{LABEL}(?:\x22{SCHEME}?[^\x22\n]{{4,500}}+(?=\x22|\z)|'{SCHEME}?[^'\n]{{4,500}}+(?='|\z)|(?:\\?[\x22'])?{SCHEME}?[^\s\x22'<>,;&(){{}}\[\]\\]{{6,}}+)"
+              rf"|\b{SCHEME}(?=\S{{0,200}}\d)[\w/+.~=-]{{16,}}+|(?<![\w/+-]){PREFIX}[\w.-]+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]{{0,38}}\d)(?:(?:{HEX4}:){{7}}{HEX4}|(?:{HEX4}:){{1,6}}(?::{HEX4}){{1,6}}|(?:{HEX4}:){{1,7}}:|:(?::{HEX4}){{1,7}}){V6_END}",
+    "social security number": r"(?<![\d.+-])(?<!\d )(?!000|666|9)(?:\d{3}-\d{2}-\d{4}|\d{3} \d{2} \d{4})(?![.-]?\d| \d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\.?\d)|(?<![\d.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.])(?:\d{15,16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\.?\d)",
-    "name": r"\b(?:Mr|Mrs|Ms|Miss|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "name": rf"\b(?:{TITLE}\p{{Lu}}[\p{{L}}'’-]+(?:{SURNAME})?|(?:{'|'.join(WOMEN + MEN)}){SURNAME})",
 }
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
-# every entity holds one of these characters or titles, and most texts hold none: a quick test before the full pattern
-HINTS = "[0-9@=:]"
-TITLES = ["Mr", "Ms", "Miss", "Herr", "Frau", "Señor", "Monsieur", "Madame", "Господин", "Госпожа"]
+# every entity has one of these characters or two capitalised words, and many texts have neither: a quick test before the full pattern
+HINTS = r"[0-9@=:]|\p{Lu}[\p{L}'’-]*+\.? \p{Lu}|(?i:bearer|basic) |-----BEGIN|eyJ|AKIA|ASIA|AIza|[a-z]{2}[_-]"
+HEAD = rf"^(?:{LABEL}(?:\\?[\x22'])?{SCHEME}?|{SCHEME})?"  # the part of a found secret before its value
 GIVEN = {  # script and gender -> given names
     "latin male": ["Adam", "Daniel", "David", "Martin", "Oscar", "Robert", "Simon", "Victor"],
     "latin female": ["Anna", "Clara", "Diana", "Emma", "Julia", "Laura", "Maria", "Nina"],
@@ -40,17 +67,30 @@ HEX = "0123456789abcdef"
 
 def kind_of(value: Column) -> Column:
     """The kind of a found entity; a card's number without a valid check digit is that of an account."""
-    kinds = F.lit(None).cast("string")
+    kinds = F.lit("secret")
     for kind, pattern in reversed(KINDS.items()):
         kinds = F.when(value.rlike(f"^(?:{pattern})$"), kind).otherwise(kinds)
     valid = F.call_function("luhn_check", F.regexp_replace(value, "[ -]", ""))
     return F.when((kinds == "card") & ~valid, "account").otherwise(kinds)
 
 
+def full_address(value: Column) -> Column:
+    """An IPv6 address with all eight groups and without leading zeros."""
+    def groups(part: Column) -> Column:
+        return F.filter(F.split(part, ":"), lambda group: group != "")
+
+    left = groups(F.substring_index(value, "::", 1))
+    right = F.when(value.contains("::"), groups(F.substring_index(value, "::", -1))).otherwise(F.array().cast("array<string>"))
+    zeros = F.array_repeat(F.lit("0"), F.greatest(8 - F.size(left) - F.size(right), F.lit(0)))
+    return F.array_join(F.transform(F.concat(left, zeros, right), lambda group: F.regexp_replace(group, "^0+(?=.)", "")), ":")
+
+
 def identity(kind: Column, value: Column) -> Column:
     """What makes two spellings the same entity: the digits of a number, a secret's value, a surname."""
-    return (F.when(kind.isin("phone", "card", "account"), F.regexp_replace(value, r"\D", ""))
-            .when(kind == "secret", F.regexp_extract(value, r"[\w/+.-]+$", 0))
+    return (F.when(kind.isin("phone", "card", "account", "social security number"), F.regexp_replace(value, r"\D", ""))
+            .when(kind == "secret", F.regexp_replace(value, HEAD, ""))
+            .when(kind == "private key", F.regexp_replace(value, r"\s|\\\\n", ""))
+            .when(kind == "ipv6", full_address(F.lower(value)))
             .when(kind == "iban", F.regexp_replace(value, " ", ""))
             .when(kind == "name", F.regexp_extract(value, r"[^ ]+$", 0)).otherwise(F.lower(value)))
 
@@ -94,10 +134,15 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
     return (F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@mail-"),
                                              F.substring(streams["latin"], 101, 6), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octets))
-            .when(kind == "secret", kept(r"^[^=:]*[=:]\s*[\x22']?"))
+            .when(kind == "ipv6", F.concat(F.lit("2001:db8:"), F.array_join(F.array(*[F.substring(draw, k, 4) for k in range(1, 25, 4)]), ":")))
+            .when(kind == "secret", F.when(F.length(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")) >= 6, kept(f"{HEAD}{PREFIX}?"))
+                  .otherwise(F.concat(F.regexp_extract(value, HEAD, 0), F.substring(streams["latin"], 1, 12))))
+            .when(kind == "private key", F.concat_ws("\n", F.regexp_extract(value, f"^-----BEGIN {PEM}", 0), F.substring(draw, 1, 64),
+                                                     F.substring(draw, 65, 64), F.regexp_replace(
+                                                         F.regexp_extract(value, f"^-----BEGIN {PEM}", 0), "BEGIN", "END")))
             .when(kind == "phone", kept(r"^(?:\+\d{1,3}(?=[ .(-]))?"))
             .when(kind == "iban", kept("^[A-Z]{2}"))
-            .when(kind == "card", F.concat(body, check)).when(kind == "account", redrawn(value))
+            .when(kind == "card", F.concat(body, check)).when(kind.isin("account", "social security number"), redrawn(value))
             .when(kind == "name", F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, redrawn(words[F.size(words) - 1])))
                   .otherwise(F.concat_ws(" ", words[0], redrawn(words[F.size(words) - 1])))))
 
@@ -132,13 +177,13 @@ def replace_private_data(docs: DataFrame, key: str | None = None, id_col: str =
     entities stay as they are, null and empty ones too.  Equal keys give equal
     surrogates; without a key each run draws its own.  Other columns are
     ignored.
+
+    People are found by a title or a common given name before the surname.
+    Other names, postal addresses and dates of birth stay in the text.
     """
     key = key or secrets.token_hex(16)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    has = F.col("text").rlike(HINTS)
-    for title in TITLES:
-        has = has | F.contains("text", F.lit(title))
-    has = F.coalesce(has, F.lit(False))
+    has = F.coalesce(F.col("text").rlike(HINTS), F.lit(False))
     marked = stored(rows.where(has).withColumn("found", F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
                     .withColumn("digest", F.sha2("text", 256)), "marked")
     values = (marked.select("digest", F.explode(F.array_distinct("found")).alias("value")).distinct()
