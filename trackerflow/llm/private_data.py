@@ -52,6 +52,7 @@ KINDS = {  # in the order in which they are tried
     "card": r"(?<![\d.])(?:\d{15,16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\.?\d)",
     "name": rf"\b(?:{TITLE}\p{{Lu}}[\p{{L}}'’-]+(?:{SURNAME})?|(?:{'|'.join(WOMEN + MEN)}){SURNAME})",
 }
+FIRST = rf"^(?:{TITLE})?([^ ]+) "  # the given name of a found name that has one
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
 # every entity has one of these characters or two capitalised words, and many texts have neither: a quick test before the full pattern
 HINTS = r"[0-9@=:]|\p{Lu}[\p{L}'’-]*+\.? \p{Lu}|(?i:bearer|basic) |-----BEGIN|eyJ|AKIA|ASIA|AIza|[a-z]{2}[_-]"
@@ -86,17 +87,23 @@ def full_address(value: Column) -> Column:
 
 
 def identity(kind: Column, value: Column) -> Column:
-    """What makes two spellings the same entity: the digits of a number, a secret's value, a surname."""
+    """What makes two spellings the same entity: the digits of a number, a secret's value, a surname.
+
+    Surnames are entities so that short forms match; a person is one by given name and surname.
+    """
     return (F.when(kind.isin("phone", "card", "account", "social security number"), F.regexp_replace(value, r"\D", ""))
             .when(kind == "secret", F.regexp_replace(value, HEAD, ""))
             .when(kind == "private key", F.regexp_replace(value, r"\s|\\\\n", ""))
             .when(kind == "ipv6", full_address(F.lower(value)))
             .when(kind == "iban", F.regexp_replace(value, " ", ""))
-            .when(kind == "name", F.regexp_extract(value, r"[^ ]+$", 0)).otherwise(F.lower(value)))
+            .when(kind == "name", F.lower(F.regexp_extract(value, r"[^ ]+$", 0))).otherwise(F.lower(value)))
 
 
 def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Column) -> Column:
-    """The replacement of ``value``, a spelling of ``entity``; each attempt gives another one."""
+    """The replacement of ``value``, a spelling of ``entity``; each attempt gives another one.
+
+    For a name it is the surname's alone; ``people`` describes the values of persons.
+    """
     draw = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, attempt.cast("string")), 512)
     streams = {"digit": F.translate(draw, HEX, "0123456789123456"), "hex": F.translate(draw, HEX, "abcdefabcdefabcd"),
                "latin": F.translate(draw, HEX, "abdegiklmnoprstu"), "cyrillic": F.translate(draw, HEX, "абвгдеиклмнопрст")}
@@ -124,13 +131,14 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
     check = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]),
                      lambda d: F.call_function("luhn_check", F.concat(F.regexp_replace(body, "[ -]", ""), d)))[0]
     octets = [F.conv(F.substring(draw, k, 2), 16, 10) for k in (1, 3, 5)]
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(value.rlike("^(?:Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа)"), "female").otherwise("male")
-    number = F.conv(F.substring(draw, 1, 6), 16, 10).cast("int")
     words, given = F.split(value, " "), F.lit("")
+    script = F.when(F.get(words, F.lit(1)).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    letters = F.when(value.rlike(r"\p{IsCyrillic}"), streams["cyrillic"]).otherwise(streams["latin"])
+    more = F.substring(letters, F.lit(101), F.greatest(attempt - 2, F.lit(0)))  # so that short names don't run out
+    number = F.conv(F.substring(draw, 1, 6), 16, 10).cast("int")
     for group, names in GIVEN.items():
-        others = F.array_except(F.array(*map(F.lit, names)), words)
-        given = F.when(F.concat_ws(" ", script, gender) == group, F.get(others, number % F.size(others))).otherwise(given)
+        others = F.filter(F.array(*map(F.lit, names)), lambda name: F.lower(name) != F.lower(F.get(words, F.lit(1))))
+        given = F.when(F.concat_ws(" ", script, words[0]) == group, F.get(others, number % F.size(others))).otherwise(given)
     return (F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@mail-"),
                                              F.substring(streams["latin"], 101, 6), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octets))
@@ -143,8 +151,24 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
             .when(kind == "phone", kept(r"^(?:\+\d{1,3}(?=[ .(-]))?"))
             .when(kind == "iban", kept("^[A-Z]{2}"))
             .when(kind == "card", F.concat(body, check)).when(kind.isin("account", "social security number"), redrawn(value))
-            .when(kind == "name", F.when(F.size(words) > 2, F.concat_ws(" ", words[0], given, redrawn(words[F.size(words) - 1])))
-                  .otherwise(F.concat_ws(" ", words[0], redrawn(words[F.size(words) - 1])))))
+            .when(kind == "name", F.concat(redrawn(words[F.size(words) - 1]), more))
+            .when(kind == "person", F.concat(given, more, F.lit(" "), F.get(words, F.lit(2)))))
+
+
+def people(named: DataFrame, key: str) -> DataFrame:
+    """``person, given``: the surrogate of each person's given name, so that no two persons share a whole name.
+
+    ``named`` has ``person, value, new``: both names, a spelling and the surname's surrogate.
+    """
+    first = F.regexp_extract("value", FIRST, 1)
+    woman = F.col("value").rlike("^(?:Mrs|Ms|Miss|Madam|Frau|Señora|Sra|Mme|Signora|Госпожа)") | first.isin(WOMEN)
+    known = stored(named.where("person is not null").select(
+        F.lit("person").alias("kind"), F.col("person").alias("entity"),
+        F.concat_ws(" ", F.when(woman, "female").otherwise("male"), first, "new").alias("value"))
+        .groupBy("kind", "entity").agg(F.min("value").alias("value")), "people")
+    made = surrogate(key, F.col("kind"), F.col("value"), F.col("entity"), F.col("attempt"))
+    return known.join(assign(known, key), ["kind", "entity"]).select(F.col("entity").alias("person"),
+                                                                    F.substring_index(made, " ", 1).alias("given"))
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
@@ -191,7 +215,13 @@ def replace_private_data(docs: DataFrame, key: str | None = None, id_col: str =
               .withColumn("entity", identity(F.col("kind"), F.col("value"))))
     draws = assign(values.groupBy("kind", "entity").agg(F.min("value").alias("value")), key)
     new = surrogate(key, F.col("kind"), F.col("value"), F.col("entity"), F.col("attempt"))
-    by_text = (values.join(draws, ["kind", "entity"]).withColumn("new", new)
+    first = F.regexp_extract("value", FIRST, 1)
+    title = F.regexp_extract("value", f"^{TITLE}", 0)
+    person = F.when((F.col("kind") == "name") & (F.regexp_replace("value", f"^{TITLE}", "").contains(" ")),
+                    F.concat_ws(" ", F.lower(first), "entity"))
+    drawn = stored(values.join(draws, ["kind", "entity"]).withColumn("new", new).withColumn("person", person), "drawn")
+    whole = F.when(F.col("kind") == "name", F.concat(title, F.coalesce(F.concat("given", F.lit(" ")), F.lit("")), "new")).otherwise(F.col("new"))
+    by_text = (drawn.join(people(drawn, key), "person", "left").withColumn("new", whole)
                .groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new")))
     between = F.split("text", ENTITY, -1)
     put = F.transform("found", lambda value: F.coalesce(F.col("new")[value], value))
