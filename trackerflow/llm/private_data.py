@@ -18,7 +18,7 @@ from trackerflow.session import stored
 
 # what stands before a secret: a telling name with its separator and quotes, or the scheme of an authorisation header
 SCHEME = r"(?i:(?:bearer|basic)\s{1,2})"
-LABEL = (r"(?i:token|passw(?:or)?d|passphrase|pwd|secret|credentials?|(?:api|access|account|auth|private|encryption)[_-]?key)"
+LABEL = (r"(?=[acepstACEPST])(?i:token|passw(?:or)?d|passphrase|pwd|secret|credentials?|(?:api|access|account|auth|private|encryption)[_-]?key)"
          r"(?:[_-]\w{1,40}|[A-Z]\w{0,40}|s?\d{0,3})(?:\\?[\x22'])?\s{0,2}(?::=|=>|[=:])\s{0,2}")
 # keys that are known by how they begin
 PREFIX = (r"(?:(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)|(?:gh[opsur]_|github_pat_|glpat-|xox[abeoprs]-|[sr]k_(?:live|test)_|sk-|npm_|hf_)(?=[\w-]{16})"
@@ -39,18 +39,18 @@ MEN = ("Adam Ahmed Alan Albert Alexander Ali Andreas Andrew Anthony Antonio Arth
        "Walter William Wolfgang Александр Алексей Андрей Виктор Владимир Дмитрий Иван Максим Михаил Николай Олег Павел Сергей").split()
 SURNAME = r"(?: \p{Lu}\.){0,2} \p{Lu}[\p{L}'’-]+"
 HEX4, V6_END = "[0-9A-Fa-f]{1,4}", r"(?![\w:]|\.\d)"
-KINDS = {  # in the order in which they are tried
+KINDS = {  # in the order in which they are tried; the short tests in front only save time
     "private key": rf"-----BEGIN {PEM}(?:[\s\S]{{0,20000}}?-----END {PEM}|(?:(?:\s|\\n){{0,4}}[\w+/=]{{16,}}+)*+)",
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": rf"{LABEL}(?:\x22{SCHEME}?[^\x22\n]{{4,500}}+(?=\x22|\z)|'{SCHEME}?[^'\n]{{4,500}}+(?='|\z)|(?:\\?[\x22'])?{SCHEME}?[^\s\x22'<>,;&(){{}}\[\]\\]{{6,}}+)"
-              rf"|\b{SCHEME}(?=\S{{0,200}}\d)[\w/+.~=-]{{16,}}+|(?<![\w/+-]){PREFIX}[\w.-]+",
+              rf"|\b(?=[bB]){SCHEME}(?=\S{{0,200}}\d)[\w/+.~=-]{{16,}}+|(?=[Aeghnrsx])(?<![\w/+-]){PREFIX}[\w.-]+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]{{0,38}}\d)(?:(?:{HEX4}:){{7}}{HEX4}|(?:{HEX4}:){{1,6}}(?::{HEX4}){{1,6}}|(?:{HEX4}:){{1,7}}:|:(?::{HEX4}){{1,7}}){V6_END}",
     "social security number": r"(?<![\d.+-])(?<!\d )(?!000|666|9)(?:\d{3}-\d{2}-\d{4}|\d{3} \d{2} \d{4})(?![.-]?\d| \d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\.?\d)|(?<![\d.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\.?\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.])(?:\d{15,16}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\.?\d)",
-    "name": rf"\b(?:{TITLE}\p{{Lu}}[\p{{L}}'’-]+(?:{SURNAME})?|(?:{'|'.join(WOMEN + MEN)}){SURNAME})",
+    "name": rf"(?=\p{{Lu}})\b(?=[\p{{L}}'’-]++\.? \p{{Lu}})(?:{TITLE}\p{{Lu}}[\p{{L}}'’-]+(?:{SURNAME})?|(?:{'|'.join(WOMEN + MEN)}){SURNAME})",
 }
 FIRST = rf"^(?:{TITLE})?([^ ]+) "  # the given name of a found name that has one
 ENTITY = "|".join(f"(?:{p})" for p in KINDS.values())
