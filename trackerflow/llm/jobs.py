@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackerflow.llm import embedding_dedup, exact_dedup, html_text, language_model, mixing, near_dedup, packing, private_data
-from trackerflow.llm import quality, sharding
+from trackerflow.llm import embedding_dedup, exact_dedup, html_text, language_model, mixing, near_dedup, packing
+from trackerflow.llm import phrase_index, private_data, quality, sharding
 from trackerflow.session import new_output_dir
 
 ACCEPTED = 0.3  # lowest quality score of an accepted document
@@ -91,3 +91,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(table(spark, folder, "documents"), new_output_dir(spark, "slot-map"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each document that stand in passages of the benchmark, and the items these belong to."""
+    found = phrase_index.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))

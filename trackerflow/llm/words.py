@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -71,11 +71,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """All words of ``texts`` with their hashes."""
+def split_words(texts: pa.Array, between: np.ndarray = SPACE) -> Words:
+    """All words of ``texts`` with their hashes; ``between`` marks the bytes that separate words."""
     data, offsets = text_bytes(texts)
     inside = np.empty(len(data) + 1, dtype=bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     inside[-1] = False
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
