@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerflow.llm import embedding_dedup, exact_dedup, html_text, language_model, mixing, near_dedup, packing
-from trackerflow.llm import phrase_index, private_data, quality, sharding
-from trackerflow.session import new_output_dir
+from trackerflow.llm import phrase_index, private_data, quality, sharding, whitening
+from trackerflow.session import new_output_dir, stored
 
 ACCEPTED = 0.3  # lowest quality score of an accepted document
 
@@ -99,3 +99,24 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened coordinates of each embedding, one row each.
+
+    Embeddings are whitened as integers in steps of 1/1024, so that their sums
+    and each row's ``deviation`` from the mean are exact.  A deviation beyond
+    64 bits is null.
+    """
+    usable = whitening.usable_vectors(table(spark, folder, "embeddings"))
+    whole = usable.withColumn("whole", F.transform("vector", lambda c: F.floor(c * 1024).cast("long") + 100_000))
+    model = whitening.fit(whole.select(F.col("whole").alias("vector")))
+    points = stored(whitening.whitened(whole.withColumn("vector", F.col("whole")), model), "whitened")
+    error = whitening.identity_error(points, model.n, len(model.variances))
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("whole", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n).cast("long")), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, a: F.try_add(total, F.try_multiply(a, a)))
+    share = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]).cast("array<double>")
+    return (points.select("vec_id", deviation.alias("deviation"), F.posexplode("vector").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(share, F.col("place")).alias("explained"), F.lit(error).alias("identity_error")))
