@@ -26,7 +26,7 @@ from trackerflow.session import stored
 
 PUNCTUATION = np.zeros(256, dtype=bool)  # ASCII other than letters and digits; bytes of other characters belong to words
 PUNCTUATION[:128] = [not chr(k).isalnum() for k in range(128)]
-SEGMENT_BYTES = 4 << 20  # text behind a segment, unless one document is longer
+SEGMENT_BYTES = 1 << 20  # text behind a segment, unless one document is longer
 BLOCK_BYTES = 8 << 20  # benchmark text that is searched at a time
 GAP = 64  # unused positions between documents, so that no match reaches from one into the next
 CANDIDATES = 1 << 20  # places that are checked at a time
