@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trackerflow.llm.words import mix, multipliers, sequence_hashes, small_batches, split_words
 
 BITS = 18  # features are hashed into 2^BITS weights; one more weight is the bias
+BATCH_BYTES = 1 << 20  # text whose features are held at a time
 _KINDS = np.full(256, 32, dtype=np.uint8)  # bytes of other scripts
 _KINDS[:128] = 16  # symbols
 _KINDS[ord("a"):ord("z") + 1] = 1
@@ -81,7 +82,7 @@ def fit(labelled: DataFrame, max_rows: int = 8000, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             index, value, owner = features(batch.column("text"))
             edges = np.searchsorted(owner, np.arange(batch.num_rows + 1))
             for row, label in enumerate(batch.column("label").to_pylist()):
@@ -108,7 +109,7 @@ def scored(docs: DataFrame, weights: np.ndarray, text_col: str = "text", name: s
         w = shared.value
         for column in texts:
             parts = [np.zeros(0)]
-            for batch in small_batches([pa.record_batch([column], names=["text"])], "text"):
+            for batch in small_batches([pa.record_batch([column], names=["text"])], "text", BATCH_BYTES):
                 index, value, owner = features(batch.column("text"))
                 parts.append(np.bincount(owner, w[index] * value, minlength=batch.num_rows))
             yield pa.array(1 / (1 + np.exp(-np.concatenate(parts) - w[-1])))
