@@ -41,7 +41,7 @@ SURNAME = r"(?: \p{Lu}\.){0,2} \p{Lu}[\p{L}'’-]+"
 HEX4, V6_END = "[0-9A-Fa-f]{1,4}", r"(?![\w:]|\.\d)"
 KINDS = {  # in the order in which they are tried
     "private key": rf"-----BEGIN {PEM}(?:[\s\S]{{0,20000}}?-----END {PEM}|(?:(?:\s|\\n){{0,4}}[\w+/=]{{16,}}+)*+)",
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": rf"{LABEL}(?:\x22{SCHEME}?[^\x22\n]{{4,500}}+(?=\x22|\z)|'{SCHEME}?[^'\n]{{4,500}}+(?='|\z)|(?:\\?[\x22'])?{SCHEME}?[^\s\x22'<>,;&(){{}}\[\]\\]{{6,}}+)"
               rf"|\b{SCHEME}(?=\S{{0,200}}\d)[\w/+.~=-]{{16,}}+|(?<![\w/+-]){PREFIX}[\w.-]+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
@@ -109,7 +109,10 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
                "latin": F.translate(draw, HEX, "abdegiklmnoprstu"), "cyrillic": F.translate(draw, HEX, "абвгдеиклмнопрст")}
 
     def redrawn(text: Column) -> Column:
-        """``text`` with every letter and digit drawn anew; separators don't shift the draws."""
+        """``text`` with every letter and digit drawn anew; separators don't shift the draws.
+
+        Of a text of over 500 characters only the length stays.
+        """
         is_hex = text.rlike("^[0-9a-f]+$")
 
         def one(char: Column, at: Column) -> Column:
@@ -119,7 +122,9 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
             return (F.when(char.rlike(r"\p{N}"), pick["digit"]).when(char.rlike(r"\p{Lu}"), F.upper(letter))
                     .when(char.rlike(r"\p{L}"), letter).otherwise(char))
 
-        return F.array_join(F.transform(F.split(text, ""), one), "")
+        letters = streams["latin"]
+        return F.when(F.length(text) > 500, F.rpad(letters, F.length(text), letters)).otherwise(
+            F.array_join(F.transform(F.split(text, ""), one), ""))
 
     def kept(prefix: str) -> Column:
         """``value`` redrawn after the part that ``prefix`` matches."""
@@ -131,6 +136,9 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
     check = F.filter(F.array(*[F.lit(str(d)) for d in range(10)]),
                      lambda d: F.call_function("luhn_check", F.concat(F.regexp_replace(body, "[ -]", ""), d)))[0]
     octets = [F.conv(F.substring(draw, k, 2), 16, 10) for k in (1, 3, 5)]
+    # private addresses first; when these run out, reserved ones, and at last any
+    network = (F.when(attempt < 2, "10").when(attempt < 8, F.conv(F.concat(F.lit("f"), F.substring(draw, 7, 1)), 16, 10))
+               .otherwise(F.conv(F.substring(draw, 7, 2), 16, 10)))
     words, given = F.split(value, " "), F.lit("")
     script = F.when(F.get(words, F.lit(1)).rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     letters = F.when(value.rlike(r"\p{IsCyrillic}"), streams["cyrillic"]).otherwise(streams["latin"])
@@ -141,7 +149,7 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
         given = F.when(F.concat_ws(" ", script, words[0]) == group, F.get(others, number % F.size(others))).otherwise(given)
     return (F.when(kind == "email", F.concat(redrawn(F.substring_index(value, "@", 1)), F.lit("@mail-"),
                                              F.substring(streams["latin"], 101, 6), F.lit(".example")))
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *octets))
+            .when(kind == "ip", F.concat_ws(".", network, *octets))
             .when(kind == "ipv6", F.concat(F.lit("2001:db8:"), F.array_join(F.array(*[F.substring(draw, k, 4) for k in range(1, 25, 4)]), ":")))
             .when(kind == "secret", F.when(F.length(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")) >= 6, kept(f"{HEAD}{PREFIX}?"))
                   .otherwise(F.concat(F.regexp_extract(value, HEAD, 0), F.substring(streams["latin"], 1, 12))))
@@ -225,7 +233,7 @@ def replace_private_data(docs: DataFrame, key: str | None = None, id_col: str =
                .groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new")))
     between = F.split("text", ENTITY, -1)
     put = F.transform("found", lambda value: F.coalesce(F.col("new")[value], value))
-    text = F.array_join(F.transform(between, lambda part, at: F.concat(part, F.coalesce(F.get(put, at), F.lit("")))), "")
+    text = F.array_join(F.zip_with(between, put, lambda part, value: F.concat(part, F.coalesce(value, F.lit("")))), "")
     replaced = F.size(F.filter("found", lambda value: F.col("new")[value].isNotNull()))
     changed = (marked.join(by_text, "digest", "left")
                .select("doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(text).alias("text"),
