@@ -1,4 +1,4 @@
-"""Scalar column expressions shared by the operators.
+"""Column expressions shared by the operators.
 
 All of them are built-in Spark expressions, so they run inside whole-stage
 code generation and never leave the JVM.
@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Source timestamps: offset, optional milliseconds, e.g. 2011-05-18T15:37:07.000+0200.
@@ -21,6 +21,28 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` computed once per row.
+
+    The value is the output of a one-row generator rather than a projection:
+    the optimizer would otherwise push any later filter on a column derived
+    from it below, and evaluate the expression again at each reference.
+    """
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
+def parse_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``: column ``text`` parsed once as VARIANT, or null when it is not one whole JSON value.
+
+    The parser stops after the first value.  The text is therefore parsed as
+    the first of two elements of a list whose second is the text's own
+    checksum: text after the value, or a bracket that closes the list, moves it.
+    """
+    pair = once(df, "_pair", F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"'), F.md5(text), F.lit('"]'))))
+    whole = F.expr(f"try_variant_get(_pair, '$[1]', 'string') = md5({text})")
+    return once(pair, name, F.when(whole, F.expr("variant_get(_pair, '$[0]', 'variant')"))).drop("_pair")
+
+
 def parse_instant(c) -> Column:
     """Offset timestamp text to an instant; null when it does not parse."""
     return F.try_to_timestamp(col(c), F.lit(SOURCE_TS_FORMAT))

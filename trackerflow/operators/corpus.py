@@ -10,6 +10,9 @@ map, so the bulk of the corpus is never shuffled for it.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from trackerflow.functions import markup
 from trackerflow.functions.markup import MarkupConverter
 from trackerflow.functions.ordering import number_rows
 from trackerflow.operators.ingest import WASTEBASKET
+from trackerflow.session import path_exists, stored
 
 KEY = ["issue_no", "kind", "pos"]
 # A line holding only '{{' or '}}' (with surrounding blank space) is meant as a code fence.
@@ -85,27 +89,55 @@ def mention_logins(bodies: DataFrame, user_map: DataFrame, key: list) -> DataFra
             .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("name", "login"))).alias("logins")))
 
 
+def with_logins(bodies: DataFrame, user_map: DataFrame, key: list) -> DataFrame:
+    """Add ``logins``, the map of mentioned names; only bodies that mention someone are joined."""
+    empty = F.lit(None).cast("map<string,string>")
+    mentioning = bodies.where(F.col("body").contains("[~"))
+    plain = bodies.where(~F.col("body").contains("[~") | F.col("body").isNull()).withColumn("logins", empty)
+    return plain.unionByName(mentioning.join(mention_logins(mentioning, user_map, key), key, "left"))
+
+
 def with_markdown(bodies: DataFrame, user_map: DataFrame, key: list,
                   cfg: MigrationConfig = DEFAULT_CONFIG, out: str = "markdown") -> DataFrame:
     """Add the Markdown of ``body``; a body that does not convert is kept as it was."""
     convert = markdown_udf(cfg)
-    empty = F.lit(None).cast("map<string,string>")
-    mentioning = bodies.where(F.col("body").contains("[~"))
-    plain = bodies.where(~F.col("body").contains("[~") | F.col("body").isNull()).withColumn("logins", empty)
-    resolved = mentioning.join(mention_logins(mentioning, user_map, key), key, "left")
-    both = plain.unionByName(resolved)
-    return both.withColumn(out, F.coalesce(convert(normalized("body"), F.col("logins")), F.col("body"))
-                           ).drop("logins")
+    return with_logins(bodies, user_map, key).withColumn(
+        out, F.coalesce(convert(normalized("body"), F.col("logins")), F.col("body"))).drop("logins")
 
 
 def corpus_to_markdown(corpus: DataFrame, user_map: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     return with_markdown(corpus, user_map, KEY, cfg).select(*KEY, "body", "markdown")
 
 
+def stored_conversions(corpus: DataFrame, user_map: DataFrame, path: str, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Like :func:`corpus_to_markdown`, but converts only texts that the table at ``path`` lacks, and adds them to it.
+
+    The table holds one row per content digest.  The digest covers the text,
+    the logins of the people it mentions, the settings and the code of the
+    conversion, so a change to any of them converts anew.
+    """
+    spark = corpus.sparkSession
+    converter = hashlib.sha256(inspect.getsource(markup).encode()).hexdigest()
+    settings = "\x1f".join([converter, cfg.key_prefix, cfg.browse_url, cfg.default_code_language])
+    logins = F.to_json(F.array_sort(F.map_entries("logins")))
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(settings), F.coalesce(logins, F.lit("")), "body"), 256)
+    marked = stored(with_logins(corpus, user_map, KEY).withColumn("digest", digest), "bodies")
+    new = marked.select("digest", "body", "logins")
+    if path_exists(spark, path):
+        new = new.join(spark.read.parquet(path).select("digest"), "digest", "left_anti")
+    (new.dropDuplicates(["digest"]).select("digest", markdown_udf(cfg)(normalized("body"), F.col("logins")).alias("markdown"))
+     .write.mode("append").parquet(path))
+    known = spark.read.parquet(path).dropDuplicates(["digest"])  # two jobs may have added the same text
+    return marked.join(known, "digest").select(*KEY, "body", F.coalesce("markdown", "body").alias("markdown"))
+
+
 def conversion_audit(converted: DataFrame) -> DataFrame:
-    """Bodies whose Markdown differs from the original, numbered comments first then descriptions."""
-    changed = converted.where(F.col("markdown") != F.col("body")).withColumn(
-        "_k", (F.col("kind") == "description").cast("int"))
+    """Bodies whose Markdown differs from the original, numbered comments first then descriptions.
+
+    The pairs are written before they are numbered, so each body is converted once.
+    """
+    changed = stored(converted.where(F.col("markdown") != F.col("body")).withColumn(
+        "_k", (F.col("kind") == "description").cast("int")), "changed")
     seq = number_rows(changed, ["_k", "issue_no", "pos"], "seq")
     return seq.select("seq", *KEY, F.col("body").alias("original"), "markdown")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
+from trackerflow.functions.columns import parse_json
 
 MAX_POLL = 40
 SETTLED = ("imported", "failed")
@@ -24,14 +25,16 @@ def distinct_log(log: DataFrame) -> DataFrame:
             .dropDuplicates(["issue_no", "attempt", "logged_at", "payload", "_h"]).drop("_h"))
 
 
+# a response is readable when it is a JSON object with a text status and address
+READABLE = ("coalesce(schema_of_variant(variant_get(v, '$.status')) = 'STRING' AND "
+            "schema_of_variant(variant_get(v, '$.url')) = 'STRING', false)")
+
+
 def _readable(log: DataFrame) -> DataFrame:
-    v = "try_parse_json(payload)"
-    return log.select(
-        "*",
-        F.expr(f"coalesce(schema_of_variant(variant_get({v}, '$.status')) = 'STRING' AND "
-               f"schema_of_variant(variant_get({v}, '$.url')) = 'STRING', false)").alias("readable"),
-        F.expr(f"try_variant_get({v}, '$.status', 'string')").alias("status"),
-        F.expr(f"try_variant_get({v}, '$.id', 'bigint')").alias("import_id"))
+    return parse_json(log, "payload", "v").select(
+        "*", F.expr(READABLE).alias("readable"),
+        F.expr("try_variant_get(v, '$.status', 'string')").alias("status"),
+        F.expr("try_variant_get(v, '$.id', 'bigint')").alias("import_id")).drop("v")
 
 
 def outcomes(log: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ def redirect_map(reconciled: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -
     references such as '#12' still point at it; it is null when the new address
     doesn't end in a number.
     """
-    url = "variant_get(try_parse_json(deciding_payload), '$.issue_url')"
-    return (reconciled.where(F.col("outcome") == "imported")
+    url = "variant_get(v, '$.issue_url')"
+    return (parse_json(reconciled.where(F.col("outcome") == "imported"), "deciding_payload", "v")
             .select("issue_no", F.concat(F.lit(f"{cfg.base_url}/browse/{cfg.key_prefix}"), F.col("issue_no")).alias("source_url"),
                     F.expr(f"CASE WHEN schema_of_variant({url}) = 'STRING' THEN string({url}) END").alias("target_url"))
             .withColumn("target_no", F.regexp_extract("target_url", r"/([0-9]+)\z", 1).try_cast("bigint"))
@@ -83,9 +86,9 @@ def redirect_map(reconciled: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -
 
 def import_failures(reconciled: DataFrame) -> DataFrame:
     """One row per error of each failed import; unreadable or error-less failures keep raw text."""
-    failed = reconciled.where(F.col("outcome") == "failed").select(
+    failed = parse_json(reconciled.where(F.col("outcome") == "failed"), "deciding_payload", "v").select(
         "issue_no", "deciding_payload",
-        F.expr("try_variant_get(try_parse_json(deciding_payload), '$.errors', 'array<variant>')").alias("errs"))
+        F.expr(f"CASE WHEN {READABLE} THEN try_variant_get(v, '$.errors', 'array<variant>') END").alias("errs"))
 
     def member(m: str):
         return F.expr(f"try_variant_get(e, '$.{m}', 'string')")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig, REQUIRED_FIELDS
-from trackerflow.functions.columns import SOURCE_TS_FORMAT, clean_email, parse_instant
+from trackerflow.functions.columns import SOURCE_TS_FORMAT, clean_email, once, parse_instant, parse_json
 
 USER_T = "struct<self:string,name:string,displayName:string,emailAddress:string>"
 VERSION_T = ("struct<self:string,name:string,description:string,userReleaseDate:string,"
@@ -199,20 +199,8 @@ def _reasons_sql(cfg: MigrationConfig) -> str:
 
 # ---------------------------------------------------------------- operators
 def parse_responses(snapshot: DataFrame) -> DataFrame:
-    """Add ``v``, the payload parsed once as VARIANT (null when it is not one JSON value).
-
-    The parser stops after the first value.  The payload is therefore parsed as
-    the first of two elements of a list whose second is the payload's own
-    checksum: text after the value, or a bracket that closes the list, moves it.
-
-    ``v`` is the output of a one-row generator rather than a projection: the
-    optimizer would otherwise push any later filter on a derived column (such
-    as ``usable``) below the parse and substitute the parse into every one of
-    its many references, parsing each payload dozens of times.
-    """
-    pair = _once(snapshot, "_pair", F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), F.md5("payload"), F.lit('"]'))))
-    whole = F.expr("try_variant_get(_pair, '$[1]', 'string') = md5(payload)")
-    return _once(pair, "v", F.when(whole, F.expr("variant_get(_pair, '$[0]', 'variant')"))).drop("_pair")
+    """Add ``v``, the payload parsed once as VARIANT (null when it is not one JSON value)."""
+    return parse_json(snapshot, "payload", "v")
 
 
 def _state(cfg: MigrationConfig) -> Column:
@@ -240,24 +228,14 @@ def classify(parsed: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFr
     return parsed.withColumn("state", _state(cfg)).withColumn("error_text", _error_text())
 
 
-def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add column ``name`` computed once per row.
-
-    The value comes out of a one-row generator, so a later filter on a
-    column derived from it cannot be pushed below it and evaluate the
-    expression again at each reference.
-    """
-    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
-
-
 def with_reasons(classified: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add ``fmap`` (the fields object as a map, for 'ok' responses) and ``reasons``:
     every decoding failure of an 'ok' response (empty otherwise)."""
     fmap = F.expr("try_variant_get(v, '$.fields', 'map<string,variant>')")
-    with_map = _once(classified, "fmap", F.when(F.col("state") == "ok", fmap))
+    with_map = once(classified, "fmap", F.when(F.col("state") == "ok", fmap))
     reasons = (F.when(F.col("state") == "ok", F.expr(_reasons_sql(cfg)))
                .otherwise(F.expr("array()").cast("array<struct<field:string,reason:string>>")))
-    return _once(with_map, "reasons", reasons)
+    return once(with_map, "reasons", reasons)
 
 
 def validated(snapshot: DataFrame, cfg: MigrationConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -331,8 +309,8 @@ def decode_columns(valid: DataFrame) -> DataFrame:
         F.when(F.col("has_summary"), F.col("f.summary")).otherwise(F.lit("(This issues was deleted.)")).alias("summary"),
         F.when(F.col("description_is_text"), F.col("f.description")).alias("description"),
         "description_state",
-        _user(F.col("f.reporter")).alias("reporter"),
-        _user(F.col("f.creator")).alias("creator"),
+        F.when(F.col("f.reporter").isNotNull(), _user(F.col("f.reporter"))).alias("reporter"),
+        F.when(F.col("f.creator").isNotNull(), _user(F.col("f.creator"))).alias("creator"),
         F.when(F.col("assignee_ok"), _user(F.col("f.assignee"))).alias("assignee"),
         parse_instant("f.created").alias("created"),
         parse_instant("f.updated").alias("updated"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
-from trackerflow.functions.columns import user_display, version_title
+from trackerflow.functions.columns import parse_json, user_display, version_title
 
 USER_FIELDS = ("self", "name", "displayName")
 
@@ -86,7 +86,7 @@ def _decoded_users(items: str) -> str:
 
 def _side_lists(side: DataFrame) -> DataFrame:
     """Per recorded URL, the first decodable voter and watcher lists and group items, in payload order."""
-    parsed = side.select("url", "payload", F.try_parse_json("payload").alias("v"))
+    parsed = parse_json(side.select("url", "payload"), "payload", "v")
     lists = parsed.select(
         "url", "payload",
         F.expr(_decoded_users("try_variant_get(v, '$.voters', 'array<variant>')")).alias("voters"),

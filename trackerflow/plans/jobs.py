@@ -21,6 +21,7 @@ from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
 from trackerflow.operators.snapshot import snapshot_merge as merge_snapshots
 from trackerflow.plans import queries as Q
+from trackerflow.plans.store import StoredTables, store_snapshot
 from trackerflow.plans.tables import Tables
 from trackerflow.session import new_output_dir
 
@@ -39,13 +40,20 @@ def label_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_sink(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None,
-                 out: str | None = None) -> DataFrame:
+                 out: str | None = None, store: str | None = None) -> DataFrame:
     """Write the payloads of numbers start < n <= stop (default: the whole range) as ordered
-    JSON lines.  Refuses a range holding an unresolved number, writing nothing."""
-    checked = Tables(spark, folder)
-    stop = (checked.bounds[1] or 0) if stop is None else stop
-    X.refuse_unresolved(checked.gaps, start, stop)
-    t = Tables(spark, folder, materialize=True)
+    JSON lines.  Refuses a range holding an unresolved number, writing nothing.
+
+    ``store`` is a decoded snapshot from :func:`store_snapshot`.  With it, only
+    the range's own blocks are read and converted, so many small exports cost
+    one decode.
+    """
+    if store is None:
+        checked = Tables(spark, folder)
+        X.refuse_unresolved(checked.gaps, start, (checked.bounds[1] or 0) if stop is None else stop)
+        store = store_snapshot(spark, folder)
+    t = StoredTables(spark, folder, store, start, stop)
+    stop = (t.bounds[1] or 0) if stop is None else stop
     return X.payload_sink(spark, t.payloads, t.gaps, start, stop, _out(spark, out, "payloads"))
 
 
@@ -54,12 +62,13 @@ def migrate_issues(spark: SparkSession, folder: str, start: int = 0, stop: int |
     """End-to-end migration of a range: classify, decode and quarantine, fill gaps with
     tombstones, refuse ranges with unresolved numbers, write ordered payload files.
 
-    The rejects stand in ``<out>-quarantine``, also when the range is refused.
+    The rejects stand in ``<out>-quarantine``.  A refused range leaves nothing behind.
     """
-    out = _out(spark, out, "payloads")
     t = Tables(spark, folder)
+    X.refuse_unresolved(t.gaps, start, (t.bounds[1] or 0) if stop is None else stop)
+    out = _out(spark, out, "payloads")
     G.issue_rejects(t.snapshot, t.cfg).write.mode("errorifexists").parquet(out.rstrip("/") + "-quarantine")
-    return payload_sink(spark, folder, start, stop, out)
+    return payload_sink(spark, folder, start, stop, out, store_snapshot(spark, folder))
 
 
 def issue_export_range(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None,
@@ -88,9 +97,12 @@ def build_milestone_catalog(spark: SparkSession, folder: str, out: str | None =
 
 # ---------------------------------------------------------------- corpus audit
 def translate_bodies(spark: SparkSession, folder: str, keep: str = "markdown",
-                     out: str | None = None) -> DataFrame:
+                     out: str | None = None, conversions: str | None = None) -> DataFrame:
     """Convert every body and store the changed ones for review.
 
+    ``conversions`` is a folder of earlier conversions: only texts that it
+    lacks are converted, and added to it.
+
     The written review records hold ``keep`` ('original' or 'markdown') with
     seq and the body key; the returned rows carry both texts.
     """
@@ -99,7 +111,8 @@ def translate_bodies(spark: SparkSession, folder: str, keep: str = "markdown",
     t = Tables(spark, folder, materialize=True)
     path = _out(spark, out, "review")
     table = path.rstrip("/") + "-pairs"
-    C.conversion_audit(t.converted).write.mode("errorifexists").parquet(table)
+    converted = C.stored_conversions(t.corpus, t.user_map, conversions, t.cfg) if conversions else t.converted
+    C.conversion_audit(converted).write.mode("errorifexists").parquet(table)
     pairs = spark.read.parquet(table)
     (pairs.select("seq", "issue_no", "kind", "pos", F.col(keep).alias("text"))
      .repartitionByRange("seq").sortWithinPartitions("seq")

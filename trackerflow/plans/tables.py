@@ -5,8 +5,8 @@ what it needs from them through this object.  A derived table is built on
 first use and shared by every branch of the same plan, so a query that needs
 decoded issues in five places still states one decode.
 
-With ``materialize=True`` the decoded snapshot is written once to the
-session's shared checkpoint folder and read back: the JSON of every response
+With ``materialize=True`` the decoded snapshot is written once as Parquet to the
+session's shared folder and read back: the JSON of every response
 is then parsed a single time however many branches read it, and the lineage
 is cut so a lost executor recomputes from that table instead of the raw scan.
 """
@@ -26,7 +26,7 @@ from trackerflow.operators import imports as I
 from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
 from trackerflow.operators import mapping as M
-from trackerflow.session import broadcast_if_small, prepare, shared_dir
+from trackerflow.session import broadcast_if_small, prepare, stored
 from trackerflow.sources.milestones import milestone_scan
 from trackerflow.sources.tables import Inputs
 
@@ -90,11 +90,10 @@ class Tables:
         return self.status.where(F.col("state") == "deleted").select("issue_no", "state")
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to the shared checkpoint folder when materializing."""
+        """Write ``df`` once to the shared folder when materializing; each branch then reads the columns it needs."""
         if not self.materialize:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return stored(df, "decoded")
 
     @cached_property
     def bounds(self) -> tuple:

@@ -52,17 +52,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the file system that its scheme names."""
-    system, target = _file_system(spark, path)
+    system, target = file_system(spark, path)
     return system.exists(target)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder of the file system that its scheme names."""
-    system, target = _file_system(spark, path)
+    system, target = file_system(spark, path)
     return system.exists(target) and system.getFileStatus(target).isDirectory()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
