@@ -185,7 +185,7 @@ def range_sink(payloads: DataFrame, ranges: DataFrame, path: str) -> DataFrame:
 
 
 def payload_sink(spark: SparkSession, payloads: DataFrame, gaps: DataFrame, start: int, stop: int,
-                 path: str, partitions: int | None = None) -> DataFrame:
+                 path: str, partitions: int | None = None, extra: tuple = ()) -> DataFrame:
     """Write the payloads of numbers start < n <= stop as ordered JSON lines under ``path``.
 
     Refuses (raises :class:`UnresolvedRange`) when the range holds an unresolved
@@ -193,7 +193,7 @@ def payload_sink(spark: SparkSession, payloads: DataFrame, gaps: DataFrame, star
     numbered Parquet table beside the text (``<path>-table``); the text files
     are range-partitioned by number and sorted inside, so their lines read in
     file-name order are the payloads in ascending number.  Returns the written
-    rows: issue_no, seq (1-based over the output) and payload.
+    rows: issue_no, seq (1-based over the output), payload and ``extra`` columns.
     """
     refuse_unresolved(gaps, start, stop)
     lo = gaps.agg(F.min("issue_no")).first()[0]
@@ -201,7 +201,7 @@ def payload_sink(spark: SparkSession, payloads: DataFrame, gaps: DataFrame, star
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = path.rstrip("/") + "-table"
     (payloads.where((F.col("issue_no") > start) & (F.col("issue_no") <= stop))
-     .select("issue_no", (F.col("issue_no") - F.lit(first) + 1).alias("seq"), "payload")
+     .select("issue_no", (F.col("issue_no") - F.lit(first) + 1).alias("seq"), "payload", *extra)
      .repartitionByRange(n, "issue_no").sortWithinPartitions("issue_no")
      .write.mode("errorifexists").parquet(table))
     written = spark.read.parquet(table)

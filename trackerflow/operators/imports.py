@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trackerflow.config import DEFAULT_CONFIG, MigrationConfig
 from trackerflow.functions.columns import parse_json
+from trackerflow.functions.ordering import carried_forward, running_total
 
 MAX_POLL = 40
 SETTLED = ("imported", "failed")
@@ -110,6 +111,11 @@ def rate_limit_rows(log: DataFrame) -> DataFrame:
     subs = distinct_log(log).where(F.col("attempt") == 0)
     subs = subs.groupBy("issue_no", "logged_at").agg(
         F.min_by("headers", F.to_json(F.array_sort(F.map_entries("headers")))).alias("headers"))
+    return typed_limits(subs)
+
+
+def typed_limits(lines: DataFrame) -> DataFrame:
+    """The rate-limit headers of log lines as numbers; one bad value voids all four of a line."""
     raw = {k: F.try_element_at("headers", F.lit(h)) for k, h in HEADERS.items()}
     bad = F.lit(False)
     for c in raw.values():
@@ -117,7 +123,7 @@ def rate_limit_rows(log: DataFrame) -> DataFrame:
     ok = ~bad
     retry = raw["retry_after"].try_cast("bigint") * 1000
     retry_ok = retry.between(-(1 << 31), (1 << 31) - 1)
-    return subs.select(
+    return lines.select(
         "issue_no", "logged_at",
         F.when(ok & retry_ok, retry.cast("int")).alias("retry_after_ms"),
         F.when(ok, raw["rate_limit"].try_cast("int")).alias("rate_limit"),
@@ -126,6 +132,29 @@ def rate_limit_rows(log: DataFrame) -> DataFrame:
         ok.alias("parse_ok"))
 
 
+def upload_pacing(log: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """The request allowance known before each submission, and the upload session it belongs to.
+
+    Every instant of the log is put into one order that is spread over tasks by
+    ranges of time; what a range knows at its end is carried into the next
+    one.  A pause of more than ``gap_seconds`` begins a new session.
+    """
+    limits = typed_limits(log).withColumn("known", F.when(
+        F.col("parse_ok") & F.col("remaining").isNotNull(), F.struct(F.col("logged_at").alias("known_at"), "remaining", "reset_at")))
+    latest_reset = -F.coalesce(F.unix_micros("reset_at"), F.lit(-(1 << 62)))
+    instants = limits.groupBy("logged_at").agg(
+        F.min_by("known", F.when(F.col("known").isNotNull(), F.struct("remaining", latest_reset))).alias("known"))
+    before = carried_forward(instants, "logged_at", {"previous": F.col("logged_at"), "known_before": F.col("known")})
+    pause = F.unix_micros("logged_at") - F.unix_micros("previous")
+    begins = F.coalesce((pause > gap_seconds * 1_000_000).cast("bigint"), F.lit(1))
+    numbered = running_total(before.withColumn("begins", begins), ["logged_at"], F.col("begins"), "session_no")
+    sessions = numbered.where("begins = 1").select("session_no", F.col("logged_at").alias("session_start"))
+    return (log.where("attempt = 0").select("issue_no", "logged_at").distinct()
+            .join(numbered, "logged_at").join(sessions, "session_no")
+            .select("issue_no", "logged_at", "known_before.known_at", "known_before.remaining", "known_before.reset_at",
+                    "session_no", "session_start"))
+
+
 def rate_limit_windows(rates: DataFrame) -> DataFrame:
     """Submissions, lowest remaining allowance and retry pressure per reset window."""
     return (rates.where(F.col("parse_ok") & F.col("reset_at").isNotNull())

@@ -33,6 +33,7 @@ FIELDS_T = (
     "customfield_10005:array<" + USER_T + ">>"
 )
 
+NO_SUMMARY = "(This issues was deleted.)"  # stands for an absent summary
 STATES = ("ok", "deleted", "error", "malformed")
 
 
@@ -306,7 +307,7 @@ def decode_columns(valid: DataFrame) -> DataFrame:
         F.expr(f"{_is_str(_field('environment'))}").alias("environment_is_text"),
     ).select(
         "request_key", "issue_no", *STATUS_COLUMNS, "decodes", "issue_key",
-        F.when(F.col("has_summary"), F.col("f.summary")).otherwise(F.lit("(This issues was deleted.)")).alias("summary"),
+        F.when(F.col("has_summary"), F.col("f.summary")).otherwise(F.lit(NO_SUMMARY)).alias("summary"),
         F.when(F.col("description_is_text"), F.col("f.description")).alias("description"),
         "description_state",
         F.when(F.col("f.reporter").isNotNull(), _user(F.col("f.reporter"))).alias("reporter"),

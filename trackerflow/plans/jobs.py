@@ -19,6 +19,7 @@ from trackerflow.operators import export as X
 from trackerflow.operators import imports as I
 from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
+from trackerflow.operators.snapshot import snapshot_history
 from trackerflow.operators.snapshot import snapshot_merge as merge_snapshots
 from trackerflow.plans import queries as Q
 from trackerflow.plans.store import StoredTables, store_snapshot
@@ -71,6 +72,25 @@ def migrate_issues(spark: SparkSession, folder: str, start: int = 0, stop: int |
     return payload_sink(spark, folder, start, stop, out, store_snapshot(spark, folder))
 
 
+def complete_migration(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole migration: both rounds of downloads are folded into the snapshot, and every number gets its payload.
+
+    Under ``out`` stand the merged ``snapshot``, the ``quarantine`` of rejected
+    responses with their reasons, and the ordered ``payloads``.  A number
+    without a usable response stops the job before any payload is written.
+    """
+    out = _out(spark, out, "migration").rstrip("/")
+    t = Tables(spark, folder)
+    merge_snapshots(t.snapshot, t.inputs.fetch_log.unionByName(t.inputs.refetch_log), t.cfg).write.parquet(f"{out}/snapshot")
+    merged = spark.read.parquet(f"{out}/snapshot")
+    issues = StoredTables(spark, folder, store_snapshot(spark, folder, snapshot=merged.select("request_key", "issue_no", "payload")))
+    _rejects(issues).write.parquet(f"{out}/quarantine")
+    low, high = issues.bounds
+    written = X.payload_sink(spark, issues.payloads, issues.gaps, (low or 1) - 1, high or 0, f"{out}/payloads", extra=("n_comments",))
+    return (written.join(issues.gaps.select("issue_no", "status"), "issue_no").join(merged.select("issue_no", "source"), "issue_no")
+            .select("issue_no", "seq", "status", "source", "n_comments", "payload"))
+
+
 def issue_export_range(spark: SparkSession, folder: str, start: int = 0, stop: int | None = None,
                        out: str | None = None) -> DataFrame:
     """Payload files for every stretch of a range without unresolved numbers, ready for upload.
@@ -130,6 +150,17 @@ def snapshot_merge(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def snapshot_as_of(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The periods during which each response held, written as a table.
+
+    :func:`trackerflow.operators.snapshot.snapshot_at` reads the snapshot of any instant from it.
+    """
+    t = Tables(spark, folder)
+    path = _out(spark, out, "history")
+    snapshot_history(t.snapshot, t.inputs.fetch_log, t.cfg).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def refresh_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the merged snapshot, then list (and write) the numbers still to fetch.
 

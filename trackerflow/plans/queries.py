@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackerflow.operators import audits as A
+from trackerflow.operators import blocking as B
 from trackerflow.operators import corpus as C
 from trackerflow.operators import entities as E
 from trackerflow.operators import export as X
@@ -20,6 +21,7 @@ from trackerflow.operators import imports as I
 from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
 from trackerflow.operators import mapping as M
+from trackerflow.operators import similarity as S
 from trackerflow.plans.tables import Tables
 from trackerflow.session import stored
 
@@ -273,6 +275,11 @@ def rate_limit_windows(spark: SparkSession, folder: str) -> DataFrame:
     return I.rate_limit_windows(I.rate_limit_rows(tables(spark, folder).import_log))
 
 
+def upload_pacing(spark: SparkSession, folder: str) -> DataFrame:
+    """The allowance known before each submission and its upload session, to tune the uploader's pace."""
+    return I.upload_pacing(tables(spark, folder).import_log)
+
+
 # ---------------------------------------------------------------- audits
 def user_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
@@ -318,6 +325,25 @@ def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return A.duplicate_clusters(t.edges, t.gaps, t.cfg)
 
 
+def duplicate_candidates(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Likely originals of issues that were closed as duplicates without a link to one."""
+    t = tables(spark, folder)
+    return S.duplicate_candidates(t.decoded, t.edges, k)
+
+
+def login_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Target logins that resemble users without one, to complete the user map."""
+    t = single(spark, folder)
+    logins = t.inputs.user_map.select("login").union(t.inputs.team_members.select("login"))
+    return S.login_suggestions(stored(t.identity, "identity"), logins)
+
+
+def blocking_order(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each issue lies behind others that block it, and the circles among them."""
+    t = tables(spark, folder)
+    return B.blocking_order(B.blocks_links(t.edges, t.gaps.where("status = 'live'"), t.cfg))
+
+
 def link_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return A.link_reciprocity(t.edges, t.decoded, t.gaps, t.cfg)

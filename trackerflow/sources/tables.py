@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "issue_snapshot", "fetch_log", "side_responses", "user_map", "team_members",
+    "issue_snapshot", "fetch_log", "refetch_log", "side_responses", "user_map", "team_members",
     "milestone_titles", "milestone_pages", "import_log",
 )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackerflow.session import is_folder, path_exists
+from trackerflow.session import is_folder
 
 BATCH = "batch_id"
 
@@ -46,13 +46,6 @@ def append_changes(table: str):
     return write
 
 
-def seed_changes(initial: DataFrame, table: str) -> None:
-    """Write the starting rows of a change table (batch id -1) unless they exist already."""
-    if path_exists(initial.sparkSession, f"{table}/{BATCH}=-1"):
-        return
-    initial.withColumn(BATCH, F.lit(-1).cast("bigint")).write.mode("append").partitionBy(BATCH).parquet(table)
-
-
 def current(spark: SparkSession, table: str, key: str, columns: list) -> DataFrame:
     """The newest row of every key in a change table."""
     rows = spark.read.parquet(table)
