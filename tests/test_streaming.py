@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -91,3 +92,16 @@ def test_snapshot_stream_equals_batch_and_resumes(spark, scratch):
     assert by_key["SI-1"][3:] == ("fetched", True)
     assert by_key["SI-2"][3:] == ("stored", True)
     assert by_key["SI-3"][2] == ""
+
+
+def test_state_does_not_grow_with_the_responses(spark, scratch):
+    stored = spark.createDataFrame([], "request_key string, issue_no bigint, payload string")
+    sizes = []
+    for letters in (1, 400_000):
+        lines = [(f"SI-{k}", 0, T0, "<" + random.Random(k).randbytes(letters // 2 + 1).hex()) for k in range(20)]
+        out = os.path.join(scratch, f"out-{letters}")
+        [source] = write_in_pieces(spark, lines, FETCH_SCHEMA, os.path.join(scratch, f"log-{letters}"), 1)
+        snapshot_ingest(spark, stored, source, out).awaitTermination()
+        assert {r["payload"] for r in current_snapshot(spark, out).collect()} == {line[3] for line in lines}
+        sizes.append(sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(os.path.join(out, "checkpoint", "state")) for f in files))
+    assert 0 < sizes[1] < 1.2 * sizes[0] + 10_000

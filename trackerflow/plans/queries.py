@@ -22,6 +22,7 @@ from trackerflow.operators import ingest as G
 from trackerflow.operators import labels as L
 from trackerflow.operators import mapping as M
 from trackerflow.operators import similarity as S
+from trackerflow.operators import trends
 from trackerflow.plans.tables import Tables
 from trackerflow.session import stored
 
@@ -344,6 +345,16 @@ def blocking_order(spark: SparkSession, folder: str) -> DataFrame:
     return B.blocking_order(B.blocks_links(t.edges, t.gaps.where("status = 'live'"), t.cfg))
 
 
+def backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues opened, resolved and still open per component and month, to see where the backlog grows."""
+    return trends.backlog_by_month(tables(spark, folder).decoded)
+
+
+def time_to_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of the days until issues of each priority are resolved."""
+    return trends.time_to_resolve(tables(spark, folder).decoded)
+
+
 def link_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
     return A.link_reciprocity(t.edges, t.decoded, t.gaps, t.cfg)
