@@ -24,6 +24,7 @@ from trackerflow.session import stored
 BLOCK_DIMS = 8
 BIN_RANGES = 3  # width of a bin of the range join, in distances that the block allows
 TILE = 1 << 16  # vectors of a bin on either side of one comparison task
+LEAF = 128  # vectors that are compared at a time with all that come near any of them
 SLACK = 1 + 1e-9  # keeps rounding from failing a pair in every block
 
 
@@ -82,6 +83,20 @@ def binned(vectors: DataFrame, cosine: float, carry: bool) -> DataFrame:
     return vectors.mapInArrow(run, schema)
 
 
+def leaves(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Groups of at most ``size`` neighbouring points: halves along the widest coordinate, again and again."""
+    groups = [np.arange(len(points))]
+    while groups:
+        group = groups.pop()
+        if len(group) <= size:
+            if len(group):
+                yield group
+            continue
+        axis, half = np.argmax(points[group].std(axis=0)), len(group) // 2
+        order = np.argpartition(points[group, axis], half)
+        groups += [group[order[:half]], group[order[half:]]]
+
+
 def linked(group: pa.Table, cosine: float) -> pa.Table:
     """Links of the group's ``left`` rows to all its rows that the group's block is the first to meet."""
     dims, block = group.column("dims")[0].as_py(), group.column("block")[0].as_py()
@@ -89,20 +104,18 @@ def linked(group: pa.Table, cosine: float) -> pa.Table:
     vectors = unit(np.frombuffer(data, dtype=np.float64).reshape(-1, dims))
     starts, allowed = shares(dims, cosine)
     turned = vectors @ rotation(dims)
-    order = np.argsort(turned[:, starts[block]], kind="stable")
-    vectors, turned = vectors[order], turned[order]
-    left = group.column("left").to_numpy()[order]
-    right = np.flatnonzero(group.column("right").to_numpy()[order])
-    ids, copies = group.column("same").to_numpy()[order], group.column("copies").to_numpy()[order]
+    right = np.flatnonzero(group.column("right").to_numpy())
+    ids, copies = group.column("same").to_numpy(), group.column("copies").to_numpy()
     part = turned[:, starts[block]:starts[block] + BLOCK_DIMS].astype(np.float32)
-    norm, sweep, reach = (part ** 2).sum(axis=1), turned[right, starts[block]], np.sqrt(allowed[block])
+    norm, others, within = (part ** 2).sum(axis=1), part[right], allowed[block] + 1e-5
     links, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-    homes = np.flatnonzero(left)
-    for low in range(0, len(homes), 256):
-        own = homes[low:low + 256]
-        edge = turned[own[[0, -1]], starts[block]] + (-reach, reach)
-        near = right[slice(*np.searchsorted(sweep, edge))]
-        close = norm[own, None] + norm[None, near] - 2 * (part[own] @ part[near].T) <= allowed[block] + 1e-5
+    homes = np.flatnonzero(group.column("left").to_numpy())
+    for leaf in leaves(part[homes], LEAF):
+        own = homes[leaf]
+        low, high = part[own].min(axis=0), part[own].max(axis=0)
+        apart = np.maximum(low - others, others - high).clip(0)  # from the box around the leaf, in all coordinates of the block
+        near = right[np.einsum("ij,ij->i", apart, apart) <= within]
+        close = norm[own, None] + norm[None, near] - 2 * (part[own] @ part[near].T) <= within
         x, y = np.nonzero(close)
         for k in range(0, len(x), 1 << 15):
             a, b = own[x[k:k + (1 << 15)]], near[y[k:k + (1 << 15)]]
