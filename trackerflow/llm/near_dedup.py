@@ -26,6 +26,7 @@ from trackerflow.session import stored
 BANDS, BAND_SLOTS = 32, 4  # at a similarity of 0.75 a pair shares no band with a chance of 5 in a million
 TILE = 512  # documents of a family that a task compares with one another
 LINKS = "a long, b long"
+FILTER_BITS, SEGMENTS = 1 << 28, 64  # largest size of the filter of candidate documents, and the parts it is made in
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -47,16 +48,43 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, shingles``: the sorted 64-bit hashes of each document's shingles, packed."""
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter of ``doc_id``: it holds every id in ``ids`` and about one in 20 others.
+
+    Its size is bounded, so of very many ids it passes more.  Tasks make its segments.
+    """
+    bits = min(FILTER_BITS, 1 << max(16, (16 * ids.count()).bit_length()))
+    segment_bits = bits // SEGMENTS
+
+    def segment(group: pa.Table) -> pa.Table:
+        table = np.zeros(segment_bits, dtype=bool)
+        table[group.column("place").to_numpy() % segment_bits] = True
+        return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([np.packbits(table).tobytes()], pa.binary())})
+
+    places = ids.select(F.pmod(F.xxhash64("doc_id"), F.lit(bits)).alias("place")).distinct()
+    made = (places.withColumn("segment", F.expr(f"int(place div {segment_bits})")).groupBy("segment")
+            .applyInArrow(segment, "segment int, bits binary"))
+    found = np.zeros((SEGMENTS, segment_bits // 8), dtype=np.uint8)
+    for row in made.toLocalIterator():
+        found[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return found.ravel()
+
+
+def full_sets(docs: DataFrame, words: int, wanted: np.ndarray) -> DataFrame:
+    """``doc_id, shingles``: the sorted 64-bit hashes of the shingles, packed, of documents that pass the filter ``wanted``."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            sets = shingle_sets(split_words(batch.column("text")), words)
-            yield pa.record_batch([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
-                                  names=["doc_id", "shingles"])
+        for batch in batches:
+            place = batch.column("place").to_numpy()
+            passing = batch.filter(pa.array((shared.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)))
+            for small in small_batches([passing], "text"):
+                sets = shingle_sets(split_words(small.column("text")), words)
+                yield pa.record_batch([small.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                      names=["doc_id", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, shingles binary")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(8 * len(wanted))).alias("place")
+    return docs.select("doc_id", "text", place).mapInArrow(run, "doc_id long, shingles binary")
 
 
 def families(sketched: DataFrame) -> DataFrame:
@@ -162,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = families(filled.join(copies.select(F.col("same").alias("doc_id"), "digest"), ["doc_id", "digest"])
                        .select("doc_id", "bands").dropDuplicates(["doc_id"]))
     candidates = members.select("doc_id").distinct()
-    sets = stored(full_sets(docs.join(candidates, "doc_id"), words), "shingle-sets")
+    sets = stored(full_sets(docs, words, id_filter(candidates)), "shingle-sets")  # texts are read again, not shuffled
     found = components(family_links(members, sets, percent))
     return (sketched.join(copies, "digest", "left")
             .join(found.withColumnRenamed("id", "same"), "same", "left")
