@@ -26,13 +26,12 @@ def components(links: DataFrame) -> DataFrame:
     """``id, component_id`` of every id in ``links`` (``a, b``); the component's id is its smallest member.
 
     Every round hangs each neighbourhood under its smallest member, first from
-    the larger neighbours' side and then from the smaller ones', until nothing
-    changes; rounds grow with the logarithm of the longest chain.  Each round
+    the larger neighbours' side and then from the smaller ones', until each
+    member hangs under one root; rounds grow with the logarithm of the longest chain.  Each round
     is written to the shared folder.  A member with very many links is
     aggregated before it is shuffled.
     """
     edges = _distinct(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")))
-    before = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
@@ -40,10 +39,10 @@ def components(links: DataFrame) -> DataFrame:
         least = wide.groupBy("u").agg(F.min("v").alias("m"))
         edges = stored(_distinct(wide.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
                                  .unionByName(least.withColumnRenamed("m", "v"))), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = edges.select(F.col("u").alias("id"), F.lit(1).alias("up")).unionByName(edges.select(F.col("v").alias("id"), F.lit(0).alias("up")))
+        parents = ends.groupBy("id").agg(F.sum("up").alias("parents"), F.min("up").alias("least"))
+        if parents.where("parents > 1 or parents > least").isEmpty():  # no one has two parents, or is a parent with one
             break
-        before = now
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(roots)
 
