@@ -1,11 +1,16 @@
 """Main text of web pages through wrappers inferred from pages of the same host.
 
-A page is read as a tree of block elements.  The trees of a host's pages are
-aligned by the blocks' names: blocks of one name under the same blocks are one
-place of the host's wrapper, a repeated or optional one if need be.  Lines that
-most pages with a place repeat there are constants and belong to the template;
-the others fill slots.  The branch with most text in slots is where the host
-puts its articles; ``article`` and ``main`` elements are a hint for it.
+A wrapper is a regular expression over tokens that describes all pages of a
+host without alternatives.  Pages are read as streams of block starts, texts
+and block ends, and aligned with the wrapper one by one.  A token that only
+some pages have becomes optional, one that recurs, or swaps places with others,
+becomes a repeated group, and texts that differ become one slot.  Texts that
+most pages share are tokens of their own: the template.  Wrappers can be
+aligned with each other too, in any order, so many tasks infer one host's.
+
+The block with most text in slots is where the host puts its articles;
+``article`` and ``main`` elements are a hint for it.  Headings of the template
+that lead to a slot there belong to the article, as in "Ingredients".
 """
 
 from __future__ import annotations
@@ -14,9 +19,10 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,8 +42,11 @@ BLOCKS = frozenset(
 # elements that never hold text of the article
 SILENT = frozenset("aside button canvas dialog footer form iframe menu nav object search select svg title".split())
 MARKED = ("article", "main")  # elements that announce an article
-ANNOUNCED = re.compile("/(article|main)(-|/|$)")  # places inside them
-PLACES = pa.list_(pa.struct({"place": pa.string(), "keys": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32())}))
+ANNOUNCED = re.compile("/(article|main)(/|$)")  # places inside them
+RARE = 100  # a block on fewer than one in so many pages of its host is read as part of the block around it
+SALTS = 64  # tasks that align the wrappers of one host before the last one does
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+TITLES = ("caption", "dt", "legend", "summary", "th")  # elements that name the text beside them
 # parts of class names, ids and roles that mark text around the article
 AROUND = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies "
@@ -150,93 +159,275 @@ def hear(block: Block, page: Block) -> None:
             hear(item, page)
 
 
-def spots(block: Block, place: str = "") -> Iterator[tuple[str, str]]:
-    """``place, line`` of every line of text outside silent blocks, in page order.
+class Token(NamedTuple):
+    """A block's start, its end (without a name), or a text with its ``line``."""
 
-    A place names the blocks around the line that have a class, id or role or
-    announce an article, from the outermost on.  Numbers in names don't count,
-    as they often differ from page to page.
+    name: str
+    place: str
+    line: str | None = None
+
+
+def tokens(block: Block, place: str = "") -> Iterator[Token]:
+    """The tokens of a page outside silent blocks, in page order.
+
+    A place names the blocks around a text that have a class, id or role or
+    announce an article, from the outermost on; only these have tokens of their
+    own.  Numbers in names, and all names of announced articles, don't count, as
+    they often differ from page to page.
     """
     for item in block.items:
         if isinstance(item, str):
-            yield place, item
+            yield Token(block.tag, place, item)
         elif not item.silent:
             marks = item.kind[len(item.tag) + 1:]
-            name = f"{item.tag}-{zlib.crc32(re.sub('[0-9]+', '0', marks).encode()):08x}" if marks else item.tag
-            yield from spots(item, f"{place}/{name}" if marks or item.tag in MARKED else place)
+            if marks or item.tag in MARKED:
+                name = item.tag if item.tag in MARKED else f"{item.tag}-{zlib.crc32(re.sub('[0-9]+', '0', marks).encode()):08x}"
+                inner = f"{place}/{name}"
+                yield Token(name, inner)
+                yield from tokens(item, inner)
+                yield Token("", inner)
+            else:
+                yield from tokens(item, place)
+
+
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def line_key(place: str, line: str) -> int:
-    return int.from_bytes(blake2b(f"{place}\n{line}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    return digest(f"{place}\n{line}")
+
+
+def announced(place: str) -> bool:
+    return ANNOUNCED.search(place) is not None
+
+
+STREAM = pa.list_(pa.struct({"name": pa.string(), "place": pa.int64(), "line": pa.int64(), "size": pa.int32(), "first": pa.bool_()}))
 
 
 def summary(page: str) -> dict:
-    """What a page adds to its host's wrapper: the keys and sizes of its lines by place.
+    """The token stream of a page, with digests for its places and lines.
 
     ``body`` is the key of the longest line, in the announced article if there
     is one.  Copies of an article share it, even if they aren't quite equal.
+    ``first`` marks the first of equal lines or blocks at a place.
     """
-    places, longest = {}, (False, 0, "")
-    for place, line in spots(read_page(page)):
-        places.setdefault(place, {})[line_key(place, line)] = len(line)
-        longest = max(longest, (announced(place), len(line), line))
-    return {"body": line_key("", longest[2]),
-            "places": [{"place": p, "keys": list(lines), "sizes": list(lines.values())} for p, lines in places.items()]}
+    stream, met, longest = [], set(), (False, 0, "")
+    for name, place, line in tokens(read_page(page)):
+        spot = digest(place), None if line is None else line_key(place, line)
+        stream.append({"name": name, "place": spot[0], "line": spot[1], "size": len(line or ""), "first": spot not in met})
+        met.add(spot)
+        if line:
+            longest = max(longest, (announced(place), len(line), line))
+    return {"body": line_key("", longest[2]), "stream": stream}
 
 
-def announced(place: str) -> bool:
-    return ANNOUNCED.search(place) is not None
+@dataclass
+class Part:
+    """A token of a wrapper, with the tokens inside if it is a block."""
+
+    times: int = 0  # how often pages have it
+    holders: int = 0  # how many of the blocks around have it
+    size: int = 0  # characters of the texts in a slot
+    parts: dict[str, Part] = field(default_factory=dict)
+    order: set[tuple[str, str]] = field(default_factory=set)  # names of parts that follow each other
+
+    def add_page(self, stream: list[dict], template: set[int], places: set[int]) -> None:
+        """Align a page's tokens with this wrapper.
+
+        Texts of the ``template`` are tokens that tell their text; all others
+        match the slot of their element.  Blocks outside ``places`` have no token.
+        """
+        self.times += 1
+        self.holders += 1
+        stack = [(self, {})]
+        for token in stream:
+            around, met = stack[-1]
+            if token["line"] is None and token["place"] not in places:
+                continue
+            if not token["name"]:
+                stack.pop()
+                continue
+            name = token["name"]
+            if token["line"] is not None:
+                name += f" {token['line']}" if token["line"] in template else " *"
+            part = around.parts.setdefault(name, Part())
+            part.times += 1
+            if met:
+                around.order.add((next(reversed(met)), name))
+            part.holders += met.pop(name, 1)
+            met[name] = 0  # the latest stands at the end
+            if token["line"] is None:
+                stack.append((part, {}))
+            elif name.endswith("*"):
+                part.size += token["size"]
+
+    def add(self, other: Part) -> None:
+        """Align another wrapper of the host with this one."""
+        self.times += other.times
+        self.holders += other.holders
+        self.size += other.size
+        self.order |= other.order
+        for name, part in other.parts.items():
+            self.parts.setdefault(name, Part()).add(part)
+
+    def groups(self) -> list[list[str]]:
+        """The parts inside in page order; those that may follow each other both ways form one group."""
+        names = sorted(self.parts)
+        bit = {name: 1 << k for k, name in enumerate(names)}
+        after = dict(bit)
+        for one, next_one in self.order:
+            after[one] |= bit[next_one]
+        for middle in names:
+            for name in names:
+                if after[name] & bit[middle]:
+                    after[name] |= after[middle]
+        found = {}
+        for name in names:
+            found.setdefault(after[name], []).append(name)
+        return [found[reach] for reach in sorted(found, key=lambda reach: (-reach.bit_count(), reach))]
+
+    def expression(self) -> str:
+        """The wrapper as a regular expression: ``*`` is a slot, ``?`` optional, ``+`` repeated."""
+        def one(name: str, grouped: bool) -> str:
+            part = self.parts[name]
+            inside = f"{name}({part.expression()})" if part.parts else name.replace(" ", ":")
+            return inside + "+" * (part.times > part.holders and not grouped) + "?" * (part.holders < self.times or grouped)
+
+        return " ".join(one(group[0], False) if len(group) == 1 else f"({' '.join(one(name, True) for name in group)})+"
+                        for group in self.groups())
+
+    def text_size(self, place: str = "", only_announced: bool = False) -> int:
+        """Characters in all slots, or in those of announced articles."""
+        total = self.size if not only_announced or announced(place) else 0
+        for name, part in self.parts.items():
+            total += part.text_size(place if " " in name else f"{place}/{name}", only_announced)
+        return total
+
+    def main_place(self) -> str:
+        """The innermost place that holds most of the text in slots."""
+        place, block, least = "", self, HEAVY * self.text_size()
+        while True:
+            inner = [(name, part) for name, part in block.parts.items() if " " not in name and part.text_size() >= least]
+            if not inner or not least:
+                return place
+            name, block = max(inner, key=lambda found: (found[1].text_size(), found[0]))
+            place += f"/{name}"
+
+    def template(self, followed: bool = False) -> Iterator[int]:
+        """Keys of the texts that pages share, without headings that lead to a slot.
+
+        ``followed`` tells whether a slot may come after this block.
+        """
+        def leads(name: str, next_one: str) -> bool:
+            tag, next_tag = name.split()[0], next_one.split()[0]
+            return self.parts[next_one].text_size() > 0 and (next_tag not in HEADINGS or next_tag > tag)
+
+        nexts = {}
+        for name, next_one in self.order:
+            nexts.setdefault(name, []).append(next_one)
+        slots = any(name.endswith(" *") for name in self.parts)
+        for name, part in self.parts.items():
+            tag, _, line = name.partition(" ")
+            if not line:
+                yield from part.template(followed or any(self.parts[n].text_size() for n in nexts.get(name, ())))
+            elif line != "*":
+                heading = tag in HEADINGS and (any(leads(name, n) for n in nexts[name]) if name in nexts else followed)
+                if not heading and not (tag in TITLES and slots):
+                    yield int(line)
+
+    def to_json(self) -> str:
+        return json.dumps(self.to_list(), separators=(",", ":"))
+
+    def to_list(self) -> list:
+        return [self.times, self.holders, self.size, {name: part.to_list() for name, part in self.parts.items()}, sorted(self.order)]
+
+    @classmethod
+    def of_list(cls, made: list) -> Part:
+        times, holders, size, parts, order = made
+        return cls(times, holders, size, {name: cls.of_list(part) for name, part in parts.items()}, {tuple(pair) for pair in order})
 
 
 def main_text(page: str, wrapper: dict) -> str:
-    """The article of a page: the lines of its host's main branch that aren't constant there, in page order."""
-    found = list(spots(read_page(page)))
+    """The article of a page: the texts in its host's main place that aren't part of the template, in page order."""
+    found = [t for t in tokens(read_page(page)) if t.line is not None]
     main = wrapper["main"]
-    branch = [s for s in found if (announced(s[0]) if main is None else f"{s[0]}/".startswith(f"{main}/"))] or found
-    return "\n".join(line for place, line in branch if line_key(place, line) not in wrapper["template"])
+    branch = [t for t in found if (announced(t.place) if main is None else f"{t.place}/".startswith(f"{main}/"))] or found
+    return "\n".join(t.line for t in branch if line_key(t.place, t.line) not in wrapper["template"])
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper``: one wrapper per host, from all of its pages.
+def frequent_tokens(pages: DataFrame) -> DataFrame:
+    """``host, template, places``: texts and blocks that many pages of a host share.
 
-    ``template`` holds the keys of constant lines: those on at least ``COPIES``
-    pages and on more than half of the pages that have their place.  Pages with
-    copies of one article count once.  ``main`` is the innermost place that
-    holds most of the host's changing text, or null if announced articles hold
-    a fair share of it.
-
-    Places and lines are counted as rows of their own, so no task handles all
-    pages of a host.
+    A text belongs to the template if at least ``COPIES`` pages and more than
+    half of the pages with its place have it there.  Both lists are bounded by
+    the size of a page, as each of their places is on one page in ``RARE``.
     """
+    of_page = pages.select("host", F.explode(F.filter("stream", lambda t: t.first)).alias("t"))
+    counts = of_page.groupBy("host", "t.place", "t.line").agg(F.count(F.lit(1)).alias("n"))
+    root = F.lit(digest("")).alias("place")  # no token starts it
+    every = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    places = (counts.where("line is null").select("host", "place", F.col("n").alias("pages"))
+              .unionByName(every.select("host", root, F.col("all_pages").alias("pages")))
+              .join(every, "host").where(F.col("pages") * RARE >= F.col("all_pages")))
+    shared = (counts.where(F.col("line").isNotNull() & (F.col("n") >= COPIES)).join(places, ["host", "place"]).where("2 * n > pages")
+              .groupBy("host").agg(F.collect_list("line").alias("template")))
+    return places.groupBy("host").agg(F.collect_list("place").alias("places")).join(shared, "host", "left")
+
+
+def align_wrappers(wrappers: DataFrame) -> DataFrame:
+    """``host, wrapper``: one wrapper for each host of each partition, from the wrappers there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return one_per_host((host, Part.of_list(json.loads(made))) for batch in batches
+                            for host, made in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()))
+
+    return wrappers.sortWithinPartitions("host").mapInArrow(run, "host string, wrapper string")
+
+
+def one_per_host(made: Iterable[tuple[str, Part]]) -> Iterator[pa.RecordBatch]:
+    """Align wrappers that come sorted by host; only one host's is held at a time."""
+    current, wrapper = None, None
+    for host, part in made:
+        if host != current:
+            if wrapper:
+                yield pa.record_batch({"host": [current], "wrapper": [wrapper.to_json()]})
+            current, wrapper = host, Part()
+        wrapper.add(part)
+    if wrapper:
+        yield pa.record_batch({"host": [current], "wrapper": [wrapper.to_json()]})
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """``host, wrapper``: one wrapper per host, from all of its pages; see ``Part``.
+
+    Pages with copies of one article count once.  Each task aligns its pages of
+    a host, then up to ``SALTS`` tasks and at last one align these wrappers, so
+    no task handles all pages of a host.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [summary(page) for page in batch.column("html").to_pylist()]
             yield pa.record_batch([batch.column("host"), pa.array([m["body"] for m in made], pa.int64()),
-                                   pa.array([m["places"] for m in made], PLACES)], names=["host", "body", "places"])
-
-    read = pages.where("html is not null").select("host", "html").mapInArrow(
-        run, "host string, body long, places array<struct<place string, keys array<long>, sizes array<int>>>")
-    different = stored(read.groupBy("host", "body").agg(F.min_by("places", F.xxhash64("places")).alias("places")), "places")
-    at = different.select("host", F.inline("places")).withColumn("spot", F.xxhash64("place"))
-    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
-    places = at.groupBy("host", "spot").agg(F.first("place").alias("place"), F.count(F.lit(1)).alias("pages"), F.sum(size).alias("size"))
-    lines = (at.select("host", "spot", F.inline(F.arrays_zip("keys", "sizes"))).groupBy("host", "spot", "keys")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("sizes").alias("constant")).where(F.col("n") >= COPIES))
-    constants = stored(lines.join(places.select("host", "spot", "pages"), ["host", "spot"]).where("2 * n > pages"), "constants")
-    slots = (places.join(constants.groupBy("host", "spot").agg(F.sum("constant").alias("constant")), ["host", "spot"], "left")
-             .select("host", "place", (F.col("size") - F.coalesce("constant", F.lit(0))).alias("size")))
-    parts = F.split("place", "/")
-    around = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
-    branches = slots.select("host", F.explode(around).alias("place"), "size").groupBy("host", "place").agg(F.sum("size").alias("size"))
-    totals = slots.groupBy("host").agg(F.sum("size").alias("total"),
-                                       F.sum(F.when(F.col("place").rlike(ANNOUNCED.pattern), F.col("size"))).alias("announced"))
-    heavy = (branches.join(totals, "host").where(F.col("size") >= HEAVY * F.col("total"))  # at most one branch at each depth
-             .groupBy("host").agg(F.max_by("place", F.length("place")).alias("main"),
-                                  F.first(F.coalesce(F.col("announced") > FAIR * F.col("total"), F.lit(False))).alias("announced")))
-    template = constants.groupBy("host").agg(F.sort_array(F.collect_list("keys")).alias("template"))
-    main = F.when(~F.col("announced"), F.col("main")).alias("main")
-    return heavy.join(template, "host", "left").select("host", F.to_json(F.struct(
-        F.coalesce("template", F.array().cast("array<long>")).alias("template"), main), {"ignoreNullFields": "false"}).alias("wrapper"))
+                                   pa.array([m["stream"] for m in made], STREAM)], names=["host", "body", "stream"])
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def made() -> Iterator[tuple[str, Part]]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    host, stream, places, template = (batch[name][row].as_py() for name in ("host", "stream", "places", "template"))
+                    part = Part()
+                    part.add_page(stream, set(template or ()), set(places))
+                    yield host, part
+
+        return one_per_host(made())
+
+    streams = pages.where("html is not null").select("host", "html").mapInArrow(
+        read, "host string, body long, stream array<struct<name string, place long, line long, size int, first boolean>>")
+    different = stored(streams.groupBy("host", "body").agg(F.min_by("stream", F.xxhash64("stream")).alias("stream")), "streams")
+    frequent = stored(frequent_tokens(different), "frequent-tokens")
+    parts = (different.join(frequent, "host").select("host", "stream", "places", "template").sortWithinPartitions("host")
+             .mapInArrow(align, "host string, wrapper string").withColumn("salt", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS))))
+    return align_wrappers(align_wrappers(parts.repartition("host", "salt").drop("salt")).repartition("host"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -250,17 +441,27 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host.alias("host"))
-    wrappers = stored(infer_wrappers(rows), "wrappers")
 
     @F.arrow_udf("string")
-    def text(html_column: pa.Array, wrapper_column: pa.Array) -> pa.Array:
+    def rules(wrapper_column: pa.Array) -> pa.Array:
+        found = []
+        for made in wrapper_column.to_pylist():
+            wrapper = Part.of_list(json.loads(made))
+            hinted = wrapper.text_size(only_announced=True) > FAIR * wrapper.text_size()
+            found.append(json.dumps({"template": sorted(wrapper.template()), "main": None if hinted else wrapper.main_place()}))
+        return pa.array(found, pa.string())
+
+    wrappers = stored(infer_wrappers(rows).select("host", rules("wrapper").alias("rules")), "wrappers")
+
+    @F.arrow_udf("string")
+    def text(html_column: pa.Array, rules_column: pa.Array) -> pa.Array:
         read = {None: {"template": [], "main": ""}}
-        for wrapper in wrapper_column.unique().to_pylist():
-            if wrapper is not None:
-                read[wrapper] = json.loads(wrapper)
-                read[wrapper]["template"] = set(read[wrapper]["template"])
-        return pa.array([main_text(page or "", read[wrapper]) for page, wrapper in
-                         zip(html_column.to_pylist(), wrapper_column.to_pylist())], pa.string())
-
-    return (rows.join(wrappers, "host", "left").withColumn("text", text("html", "wrapper"))
+        for made in rules_column.unique().to_pylist():
+            if made is not None:
+                read[made] = json.loads(made)
+                read[made]["template"] = set(read[made]["template"])
+        return pa.array([main_text(page or "", read[made]) for page, made in
+                         zip(html_column.to_pylist(), rules_column.to_pylist())], pa.string())
+
+    return (rows.join(wrappers, "host", "left").withColumn("text", text("html", "rules"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
