@@ -87,10 +87,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document, and its place there; shards hold nearly equal bytes."""
-    placed = sharding.shard_documents(table(spark, folder, "documents"), new_output_dir(spark, "slot-map"), shards=40)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+    """The shard of each document, and its place there; shards hold nearly equal bytes.
+
+    ``next_shard`` is the document's shard after one more is added: the second
+    version of the slot map, which moves few documents.
+    """
+    path = new_output_dir(spark, "slot-map")
+    placed = sharding.shard_documents(table(spark, folder, "documents"), path, shards=40)
+    grown = sharding.rebalance(spark, path, shards=41).select("virtual_slot", F.col("shard").alias("next_shard"))
+    return placed.join(F.broadcast(grown), "virtual_slot").select(  # one row per virtual slot
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "next_shard")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

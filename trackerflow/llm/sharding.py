@@ -14,9 +14,11 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackerflow.session import path_exists
+
 SLOTS = 8192
 RECORD_OVERHEAD = 16  # bytes that a record takes beside its text
-MAP_SCHEMA = "version int, virtual_slot int, shard int"
+MAP_SCHEMA = "version int, virtual_slot int, shard int, bytes bigint"
 
 
 def slotted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
@@ -76,18 +78,43 @@ def edited_map(old: dict[int, int], sizes: dict[int, int], shards: int) -> dict[
     return new
 
 
-def save_map(spark: SparkSession, placed: dict[int, int], version: int, path: str) -> DataFrame:
+def save_map(spark: SparkSession, placed: dict[int, int], sizes: dict[int, int], version: int, path: str) -> DataFrame:
     """Append one version of the map to the table at ``path`` and return that version."""
-    rows = spark.createDataFrame([(version, slot, shard) for slot, shard in sorted(placed.items())], MAP_SCHEMA)
+    rows = spark.createDataFrame([(version, slot, shard, sizes.get(slot, 0)) for slot, shard in sorted(placed.items())], MAP_SCHEMA)
     rows.coalesce(1).write.mode("append").partitionBy("version").parquet(path)
     return load_map(spark, path, version)
 
 
 def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
-    """One version of the map: ``version, virtual_slot, shard``."""
+    """One version of the map: ``version, virtual_slot, shard, bytes``."""
     return spark.read.schema(MAP_SCHEMA).parquet(path).where(F.col("version") == version)
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the map's last version at ``path``, 0 if there is none."""
+    if not path_exists(spark, path):
+        return 0
+    return spark.read.schema(MAP_SCHEMA).parquet(path).agg(F.max("version")).first()[0] or 0
+
+
+def rebalance(spark: SparkSession, path: str, shards: int, sizes: dict[int, int] | None = None, slots: int = SLOTS) -> DataFrame:
+    """Save the next version of the slot map at ``path``, for ``shards`` shards, and return it.
+
+    It edits the latest version, so only few slots change their shard; without
+    one, it makes the first.  ``sizes`` are the bytes per slot now; by default
+    those of the latest version count.
+    """
+    version = latest_version(spark, path)
+    rows = load_map(spark, path, version).collect() if version else []  # one row per slot
+    old = {row["virtual_slot"]: row["shard"] for row in rows}
+    if old and sizes is not None and len(old) != slots:
+        raise ValueError(f"the map at {path} has {len(old)} slots, not {slots}")
+    if sizes is None:
+        sizes = {row["virtual_slot"]: row["bytes"] for row in rows}
+    placed = edited_map(old, sizes, shards) if old else first_map(sizes, shards, slots)
+    return save_map(spark, placed, sizes, version + 1, path)
+
+
 def place(records: DataFrame, sizes: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard, counted from 0 without gaps.
 
@@ -107,14 +134,16 @@ def shard_documents(docs: DataFrame, path: str, shards: int = 40, slots: int = S
                     text_col: str = "text") -> DataFrame:
     """Every document with its shard; shards hold nearly equal bytes.
 
-    Returns ``doc_id, size, text_crc32, shard, slot, virtual_slot``.  The first
-    version of the slot map is written to ``path``.  Rows that repeat an id
+    Returns ``doc_id, size, text_crc32, shard, slot, virtual_slot``.  The slot
+    map at ``path`` is edited with the present sizes and saved as its next
+    version, so documents placed by it before mostly stay in their shards; an
+    unused path gets a first version.  Rows that repeat an id
     share its virtual slot; a null id has one too.  Equal texts are spread by
     their ids.  An empty table gives an empty result.
     """
     records = slotted(docs, id_col, text_col, slots)
     sizes = slot_sizes(records)
     by_slot = {row["virtual_slot"]: row["bytes"] for row in sizes.collect()}  # at most `slots` rows
-    slot_map = save_map(docs.sparkSession, first_map(by_slot, shards, slots), 1, path).drop("version")
+    slot_map = rebalance(docs.sparkSession, path, shards, by_slot, slots).select("virtual_slot", "shard")
     return (place(records, sizes, slot_map)
             .select("doc_id", "size", "text_crc32", "shard", "slot", "virtual_slot"))
