@@ -10,9 +10,9 @@ word; the more often the word before it was seen, the more the pair weighs.
 Words that the training texts lack share one event, whose probability is the
 share of words seen once (Good-Turing).
 
-No word pair is left out.  What is broadcast has a bounded size, so a large
-model is used in parts: each pass over the texts scores the tokens whose pairs
-lie in its part, and the scores are added up.
+No word pair is left out and nothing is broadcast.  Every part of the texts asks
+the segments for its own words and pairs, and gets the counts back in the order
+in which it asked, so the work grows in proportion to the texts.
 """
 
 from __future__ import annotations
@@ -24,16 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackerflow.llm.words import mix, multipliers, sequence_hashes, small_batches, split_words
+from trackerflow.llm.words import mix, multipliers, small_batches, split_words
 from trackerflow.session import stored
 
 BASE = 1.3  # ratio between neighbouring levels of the counts
 PROBES = 6  # hash functions; about 1 in 60 absent n-grams is taken for one of the lowest level
 BITS_PER_KEY = 9
 BUCKET_BYTES = 8 << 20  # text behind one bucket of n-grams
-WORD_BYTES = 128 << 20  # bound of the words' filter; beyond it, words that are too rare to fit count as unknown
-PART_BYTES = 64 << 20  # pairs' filter and exact word counts that are broadcast at a time
-BATCH_BYTES = 2 << 20  # text that is scored at a time
+PART_BYTES = 4 << 20  # text that asks for its counts at a time
+BATCH_BYTES = 8 << 20  # text whose n-grams are counted at a time
 PRIOR = 100.0  # occurrences of a word from which on its pairs weigh more than single words
 END = multipliers(np.arange(1))[0]  # the token that closes every text, and comes before its first word
 _LEVELS = 90
@@ -83,6 +82,10 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, or 0."""
+        return self.values[self.levels(keys)]
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """One more than the level of each key, or 0; an index of ``values``."""
         bucket = (keys % np.uint64(len(self.bits))).astype(np.int64)
         found, alive = np.zeros(len(keys), dtype=np.int64), np.flatnonzero(self.bits[bucket] > 0)
         for q in range(self.lowest, _LEVELS):
@@ -92,63 +95,93 @@ class CountFilter:
             if not len(alive):
                 break
             found[alive] = q + 1
-        return self.values[found]
+        return found
+
+
+def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys by bucket, and where each bucket begins and the last ends."""
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
+def short(pairs: np.ndarray) -> np.ndarray:
+    """What tells the pairs of one bucket apart: far fewer collide than the filter confuses."""
+    return (pairs >> np.uint64(32)).astype(np.uint32)
+
+
+def slices(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    return pa.array([values[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
+
+
+def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-def count_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
-    """``pair, bucket, keys, counts``: every distinct word and word pair of ``docs`` with its count, packed by bucket."""
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, counts, minlength=len(keys)).astype(np.int64)
+
+
+def fit(texts: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, words, counts, bits, n, total, once``: exact counts of the words and a filter of the pairs, by bucket."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 4 * BATCH_BYTES):
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             hashes, _, pairs, _ = tokens(batch.column("text"))
-            for pair, found in enumerate((hashes, pairs)):
-                keys, counts = np.unique(found, return_counts=True)
-                bucket = (keys % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                keys, counts = keys[order], counts[order].astype(np.uint32)
-                spans = [(k, edges[k], edges[k + 1]) for k in range(buckets) if edges[k] < edges[k + 1]]
-                yield pa.record_batch([
-                    pa.array([pair] * len(spans), pa.int32()), pa.array([k for k, _, _ in spans], pa.int32()),
-                    pa.array([keys[a:b].tobytes() for _, a, b in spans], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for _, a, b in spans], pa.binary())], names=["pair", "bucket", "keys", "counts"])
+            words, n_words = np.unique(hashes, return_counts=True)
+            pairs, n_pairs = np.unique(pairs, return_counts=True)
+            order, edges = by_bucket(words, buckets)
+            pair_order, pair_edges = by_bucket(pairs, buckets)
+            yield pa.record_batch([
+                pa.array(np.arange(buckets)), slices(words[order], edges), slices(n_words[order].astype(np.uint32), edges),
+                slices(short(pairs[pair_order]), pair_edges), slices(n_pairs[pair_order].astype(np.uint32), pair_edges)],
+                names=["bucket", "words", "counts", "pairs", "pair_counts"])
 
     def merged(group: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), dtype=np.uint64)
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), dtype=np.uint32)
-        keys, place = np.unique(keys, return_inverse=True)
-        counts = np.bincount(place, counts).astype(np.int64)
-        pair = group.column("pair")[0].as_py()
-        seen_once = int((counts == 1).sum())
-        sizes = np.bincount(level(counts), minlength=_LEVELS)
+        words, counts = summed(joined(group["words"], np.uint64), joined(group["counts"], np.uint32))
+        pairs, pair_counts = summed(joined(group["pairs"], np.uint32), joined(group["pair_counts"], np.uint32))
         return pa.table({
-            "pair": pa.array([pair], pa.int32()), "bucket": group.column("bucket")[:1], "keys": pa.array([keys.tobytes()], pa.binary()),
-            "counts": pa.array([counts.tobytes()], pa.binary()), "n": [len(keys)], "total": [int(counts.sum())],
-            "once": [seen_once], "levels": pa.array([sizes.tolist()], pa.list_(pa.int64()))})
+            "bucket": group["bucket"][:1], "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary()),
+            "bits": pa.array([segment(pairs.astype(np.uint64), level(pair_counts), 0)], pa.binary()),
+            "n": [len(words)], "total": [int(counts.sum())], "once": [int((counts == 1).sum())]})
+
+    return (texts.select("text").mapInArrow(local, "bucket long, words binary, counts binary, pairs binary, pair_counts binary")
+            .groupBy("bucket").applyInArrow(merged, "bucket long, words binary, counts binary, bits binary, n long, total long, once long"))
 
-    schema = "pair int, bucket int, keys binary, counts binary"
-    return (docs.mapInArrow(local, schema).groupBy("pair", "bucket")
-            .applyInArrow(merged, schema + ", n long, total long, once long, levels array<long>"))
 
+def look_up(texts: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
+    """``part, bucket, counts, levels``: what the model says about the distinct words and pairs of each part of the texts."""
 
-def lowest_level(insertions: np.ndarray, bits: int) -> int:
-    """The lowest level from which on the n-grams fit into ``bits``; ``insertions`` counts them by level."""
-    needed = np.cumsum(insertions[::-1])[::-1] * BITS_PER_KEY
-    return int(np.argmax(np.append(needed, 0) <= bits))
+    def ask(group: pa.Table) -> pa.Table:
+        hashes, _, pairs, _ = tokens(group["text"].combine_chunks())
+        words, pairs = (np.unique(keys, return_counts=True)[0] for keys in (hashes, pairs))  # sorts, which is faster than numpy's hash table
+        order, edges = by_bucket(words, buckets)
+        pair_order, pair_edges = by_bucket(pairs, buckets)
+        return pa.table({"part": pa.array([group["part"][0].as_py()] * buckets, pa.int64()),
+                         "bucket": np.arange(buckets), "words": slices(words[order], edges),
+                         "pairs": slices(short(pairs[pair_order]), pair_edges)})
 
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, counts = joined(known["words"], np.uint64), joined(known["counts"], np.int64)
+        words, pairs = joined(asked["words"], np.uint64), joined(asked["pairs"], np.uint32)
+        found = np.zeros(len(words), dtype=np.int64)
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
+            found = np.where(keys[at] == words, counts[at], 0)
+        levels = CountFilter(known["bits"].to_pylist() or [b""], 0).levels(pairs.astype(np.uint64)).astype(np.uint8)
 
-def make_filter(grams: DataFrame, lowest: int, buckets: int) -> CountFilter:
-    """The filter of some n-grams: tasks make its segments, which the size bound lets the driver gather."""
+        def edges(column: str, width: int) -> np.ndarray:
+            """Where the keys of each part begin."""
+            return np.cumsum([0, *(len(packed) // width for packed in asked[column].to_pylist())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [segment(np.frombuffer(keys, dtype=np.uint64), level(np.frombuffer(counts, dtype=np.int64)), lowest)
-                    for keys, counts in zip(batch.column("keys").to_pylist(), batch.column("counts").to_pylist())]
-            yield pa.record_batch([batch.column("bucket"), pa.array(made, pa.binary())], names=["bucket", "bits"])
+        return pa.table({"part": asked["part"], "bucket": asked["bucket"], "counts": slices(found, edges("words", 8)),
+                         "levels": slices(levels, edges("pairs", 4))})
 
-    rows = grams.select("bucket", "keys", "counts").mapInArrow(run, "bucket int, bits binary")
-    found = {row["bucket"]: bytes(row["bits"]) for row in rows.toLocalIterator()}
-    return CountFilter([found.get(k, b"") for k in range(buckets)], lowest)
+    asked = texts.groupBy("part").applyInArrow(ask, "part long, bucket long, words binary, pairs binary")
+    return (asked.groupBy("bucket").cogroup(model.select("bucket", "words", "counts", "bits").groupBy("bucket"))
+            .applyInArrow(answer, "part long, bucket long, counts binary, levels binary"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -159,74 +192,52 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     ``score`` from the pair model.  A null text is empty and has the closing
     token alone.  Rows that repeat an id are added up.  Other columns are
     ignored, and the training texts may be none.
-
-    The more words and pairs the training texts have, the more passes over
-    ``docs`` it takes; each pass is written before the next one begins.
     """
     def rows(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    size = training.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    grams = stored(count_ngrams(rows(training), buckets), "ngrams")
-    sums = {r["pair"]: r for r in grams.groupBy("pair").agg(*[F.sum(c).alias(c) for c in ("n", "total", "once")]).collect()}
-    distinct, total, once = (sums[0][c] if sums else 0 for c in ("n", "total", "once"))
-    insertions = np.zeros((2, _LEVELS), dtype=np.int64)
-    for r in grams.select("pair", F.posexplode("levels")).groupBy("pair", "pos").agg(F.sum("col").alias("n")).collect():
-        insertions[r["pair"], :r["pos"] + 1] += r["n"]
-    context = docs.sparkSession.sparkContext
-    unknown = (once + 0.5) / (total + 1)
-    parts = min(buckets, 1 + max(distinct * 16, int(insertions[1].sum()) * BITS_PER_KEY // 8) // PART_BYTES)
-    words = context.broadcast(parts > 1 and make_filter(grams.where("pair = 0"), lowest_level(insertions[0], WORD_BYTES * 8), buckets))
-    passes = None
-    for part in range(parts):
-        own = grams.where(F.col("bucket") % parts == part)
-        packed = own.where("pair = 0").select("keys", "counts").collect()
-        keys = np.frombuffer(b"".join(bytes(r["keys"]) for r in packed), dtype=np.uint64)
-        order = np.argsort(keys)
-        counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in packed), dtype=np.int64)[order]
-        shared = context.broadcast((keys[order], counts, make_filter(own.where("pair = 1"), 0, buckets)))
-        scores = rows(docs).mapInArrow(_scorer(shared, words, part, parts, buckets, total, unknown),
-                                       "doc_id long, n_tokens long, n_known long, base double, score double")
-        if parts > 1:
-            scores = stored(scores, "scores")
-            shared.unpersist()
-        passes = scores if passes is None else passes.unionByName(scores)
+    def size(df: DataFrame) -> int:
+        """The bytes of all texts, with a few more for each closing token."""
+        return rows(df).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
+
+    asking = size(docs)
+    buckets = 1 + max(asking, size(training)) // BUCKET_BYTES
+    model = stored(fit(rows(training), buckets), "model")
+    distinct, total, once = (n or 0 for n in model.agg(F.sum("n"), F.sum("total"), F.sum("once")).first())
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + asking // PART_BYTES))
+    texts = rows(docs).withColumn("part", part)
+    scores = (texts.groupBy("part").cogroup(look_up(texts, model, buckets).groupBy("part"))
+              .applyInArrow(_scorer(buckets, total, (once + 0.5) / (total + 1)),
+                            "doc_id long, n_tokens long, n_known long, base double, score double"))
     spread = float(np.log10(total + distinct + 1))
-    return (passes.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+    return (scores.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                     (F.col("base") - F.col("n_tokens") * spread).alias("base_score"), "score"))
 
 
-def _scorer(shared, single_words, part: int, parts: int, buckets: int, total: int, unknown: float):
-    """The pass over texts that adds up what one part of the exact counts and of the pairs says."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, both = shared.value
-        words = single_words.value
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            hashes, before, pairs, text = tokens(batch.column("text"))
-            n = batch.num_rows
-            found, place = np.unique(hashes, return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
-            count = np.where(keys[at] == found, counts[at], 0) if len(keys) else np.zeros(len(found), np.int64)
-            own = (found % np.uint64(buckets) % np.uint64(parts) == part)[place]
-            base = np.bincount(text, np.where(own, np.log10(count + 1.0)[place], 0), minlength=n)
-            known = np.bincount(text, (count > 0)[place], minlength=n).astype(np.int64)
-
-            single = np.append(count, 0).astype(np.float64)  # exact where this part has the word
-            others = np.flatnonzero(found % np.uint64(buckets) % np.uint64(parts) != part)
-            if len(others):
-                single[others] = words.counts(found[others])
-            history = single[np.searchsorted(found, before)]
-            one = np.where(single > 0, (1 - unknown) * single / max(total, 1), unknown)[place]
-            mine = np.flatnonzero(pairs % np.uint64(buckets) % np.uint64(parts) == part)
-            one, history, pair = one[mine], history[mine], both.counts(pairs[mine])
-            weight = history / (history + PRIOR)
-            mixed = weight * pair / np.maximum(np.maximum(history, pair), 1) + (1 - weight) * one
-            score = np.bincount(text[mine], np.log10(mixed), minlength=n)
-            length = np.bincount(text, minlength=n) if part == 0 else np.zeros(n, np.int64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(length), pa.array(known), pa.array(base), pa.array(score)],
-                                  names=["doc_id", "n_tokens", "n_known", "base", "score"])
+def _scorer(buckets: int, total: int, unknown: float):
+    """The function that scores one part of the texts with the counts that it asked for."""
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        hashes, before, pairs, text = tokens(texts["text"].combine_chunks())
+        words, place = np.unique(hashes, return_inverse=True)
+        count = np.empty(len(words), dtype=np.int64)
+        count[by_bucket(words, buckets)[0]] = joined(answers["counts"], np.int64)
+        pairs, pair_place = np.unique(pairs, return_inverse=True)
+        levels = np.empty(len(pairs), dtype=np.uint8)
+        levels[by_bucket(pairs, buckets)[0]] = joined(answers["levels"], np.uint8)
+
+        pair = np.append(0.0, level_values())[levels][pair_place]
+        history = count[np.searchsorted(words, before)]
+        one = np.where(count > 0, (1 - unknown) * count / max(total, 1), unknown)[place]
+        weight = history / (history + PRIOR)
+        mixed = weight * pair / np.maximum(np.maximum(history, pair), 1) + (1 - weight) * one
+        n = texts.num_rows
+        return pa.table({
+            "doc_id": texts["doc_id"], "n_tokens": np.bincount(text, minlength=n),
+            "n_known": np.bincount(text, (count > 0)[place], minlength=n).astype(np.int64),
+            "base": np.bincount(text, np.log10(count + 1.0)[place], minlength=n),
+            "score": np.bincount(text, np.log10(mixed), minlength=n)})
 
     return run
