@@ -109,22 +109,21 @@ def surrogate(key: str, kind: Column, value: Column, entity: Column, attempt: Co
                "latin": F.translate(draw, HEX, "abdegiklmnoprstu"), "cyrillic": F.translate(draw, HEX, "абвгдеиклмнопрст")}
 
     def redrawn(text: Column) -> Column:
-        """``text`` with every letter and digit drawn anew; separators don't shift the draws.
-
-        Of a text of over 500 characters only the length stays.
-        """
-        is_hex = text.rlike("^[0-9a-f]+$")
-
-        def one(char: Column, at: Column) -> Column:
-            before = F.length(F.regexp_replace(F.substring(text, F.lit(1), at), r"[^\p{L}\p{N}]", ""))
-            pick = {name: F.substring(stream, before % 128 + 1, F.lit(1)) for name, stream in streams.items()}
-            letter = F.when(is_hex, pick["hex"]).when(char.rlike(r"\p{IsCyrillic}"), pick["cyrillic"]).otherwise(pick["latin"])
-            return (F.when(char.rlike(r"\p{N}"), pick["digit"]).when(char.rlike(r"\p{Lu}"), F.upper(letter))
-                    .when(char.rlike(r"\p{L}"), letter).otherwise(char))
-
-        letters = streams["latin"]
-        return F.when(F.length(text) > 500, F.rpad(letters, F.length(text), letters)).otherwise(
-            F.array_join(F.transform(F.split(text, ""), one), ""))
+        """``text`` with every letter and digit drawn anew; separators stay and don't shift the draws."""
+        def drawn(known: Column) -> Column:
+            def one(char: Column, at: Column) -> Column:
+                pick = {name: F.substring(known[name], at % 128 + 1, F.lit(1)) for name in streams}
+                letter = F.when(known["is_hex"], pick["hex"]).when(char.rlike(r"\p{IsCyrillic}"), pick["cyrillic"]).otherwise(pick["latin"])
+                return (F.when(char.rlike(r"\p{N}"), pick["digit"]).when(char.rlike(r"\p{Lu}"), F.upper(letter))
+                        .when(char.rlike(r"\p{L}"), letter).otherwise(char))
+
+            between = F.split(text, r"[\p{L}\p{N}]", -1)
+            chars = F.transform(F.split(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), ""), one)
+            return F.array_join(F.zip_with(between, chars, lambda part, char: F.concat(part, F.coalesce(char, F.lit("")))), "")
+
+        # what holds for the whole text is worked out once, not for every character
+        known = F.struct(*[stream.alias(name) for name, stream in streams.items()], text.rlike("^[0-9a-f]+$").alias("is_hex"))
+        return F.transform(F.array(known), drawn)[0]
 
     def kept(prefix: str) -> Column:
         """``value`` redrawn after the part that ``prefix`` matches."""
