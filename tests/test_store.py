@@ -13,6 +13,7 @@ from trackerflow.operators import corpus, export
 from trackerflow.plans import jobs
 from trackerflow.plans.store import StoredTables, store_snapshot
 from trackerflow.plans.tables import Tables
+from trackerflow.session import shared_dir
 from trackerflow.sources.dump import dump_scan, split_count
 
 
@@ -88,3 +89,16 @@ def test_only_new_texts_are_converted(spark, scratch):
         assert spark.read.parquet(table).count() == known
     corpus.stored_conversions(bodies("[~ann] *b*"), users.withColumn("login", F.lit("ann2")), table, CFG)
     assert spark.read.parquet(table).count() == 4  # the same text mentions another login now
+
+
+def test_upsert_writes_less_than_its_payloads_hold(spark, scratch):
+    table, folder = f"{scratch}/payloads", shared_dir(spark)
+    payloads = spark.range(200).select(F.col("id").alias("issue_no"), F.expr("concat(id, repeat(' a line of a payload', 1000))").alias("payload"))
+
+    def size() -> int:
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder.removeprefix("file:")) for name in names)
+
+    export.write_payload_table(payloads, table)
+    before = size()
+    assert {r["change"] for r in export.upsert_payloads_in_place(spark, table, payloads).collect()} == {"unchanged"}
+    assert size() - before < 200 * 20_000 / 4
