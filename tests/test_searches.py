@@ -27,6 +27,24 @@ def test_common_words_are_skipped_without_loss(spark, data_dir):
     assert plain
 
 
+def test_pairs_of_issues_are_not_written(spark, monkeypatch):
+    """Made-up issues of which a third share each first word and a seventh each second one."""
+    decoded = spark.createDataFrame([(i, f"a{i % 3} b{i % 7}", None, "Duplicate") for i in range(300)],
+                                    "issue_no long, summary string, description string, resolution string")
+    written = []
+
+    def counted(df, name, stored=similarity.stored):
+        kept = stored(df, name)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(similarity, "stored", counted)
+    rows = similarity.duplicate_candidates(decoded, spark.createDataFrame([], "issue_no long, kind string")).collect()
+    assert max(written) <= 600  # the words of all issues
+    assert {(r["issue_no"], r["rank"]): (r["original_no"], r["score"]) for r in rows} == {
+        (i, rank): (j, 1.0) for i in range(300) for rank, j in enumerate([j for j in range(i % 21, 300, 21) if j != i][:5], 1)}
+
+
 def test_case_and_punctuation_do_not_part_names(spark):
     people = spark.createDataFrame([("u/1", "x@y", "Ann Lee", None), ("u/2", "b", None, None), ("u/3", "mapped", "m", "m-gh")],
                                    "self string, name string, display_name string, login string")

@@ -1,16 +1,21 @@
 """Issues and people that resemble one another: likely originals of duplicates, likely logins of users.
 
-Both searches are exact, and both look up only what can matter.  Every word or
-piece of a text has a list of the texts that hold it.  The commonest ones have
-the longest lists and say least, so they are left for last, or left out where
-the ones before them have already decided the result.
+Both searches are exact.  Every word or piece of a text has a list of the texts
+that hold it, and the lists are added up block by block.  The commonest words
+have the longest lists and say least, so they are left for last, and looked up
+only where the ones before them haven't decided the result.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackerflow.functions.postings import Postings, block_by_block
 from trackerflow.operators.ingest import NO_SUMMARY
 from trackerflow.session import stored
 
@@ -29,48 +34,58 @@ def duplicate_candidates(decoded: DataFrame, edges: DataFrame, k: int = 5, commo
 
     Returns ``issue_no, rank, original_no, score``.  The score is the cosine of
     the issues' words, weighted by rarity.
-
-    The words that few issues hold are looked up first.  Their k-th best score
-    is a bound: issues that share only an issue's commonest words can't reach
-    it as long as these weigh too little together.
     """
     n_issues = decoded.count()
     words = stored(issue_words(decoded), "words")
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     weight = F.pow(F.log(F.lit(float(n_issues)) / F.col("n")), F.lit(2))
-    index = stored(words.join(counts, "word").select("word", F.col("issue_no").alias("original_no"), "n", weight.alias("weight")), "index")
-    lengths = stored(index.groupBy("original_no").agg(F.sqrt(F.sum("weight")).alias("length")), "lengths")
-
+    issues = stored(words.join(counts, "word").withColumn("weight", weight).groupBy("issue_no")
+                    .agg(F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False).alias("w"), F.sqrt(F.sum("weight")).alias("length"))
+                    .select("issue_no", "length", F.col("w.word").alias("words"), F.col("w.weight").alias("weights")).where("length > 0"), "issues")
     named = edges.where(F.col("kind") == "Duplicate").select("issue_no")
-    asking = (decoded.where(F.col("resolution") == "Duplicate").select("issue_no").join(named, "issue_no", "left_anti")
-              .join(lengths.select(F.col("original_no").alias("issue_no"), F.col("length").alias("own")), "issue_no"))
-    asked = stored(index.withColumnRenamed("original_no", "issue_no").join(asking, "issue_no"), "asked")
+    asking = decoded.where(F.col("resolution") == "Duplicate").select("issue_no").join(named, "issue_no", "left_anti")
+    asked = stored(issues.join(asking, "issue_no", "left_semi"), "asked")
+    lightest = math.log(max(n_issues, 1) / common) ** 2 if 0 < common < n_issues else math.inf if common < n_issues else 0.0
+    found = block_by_block(asked, issues.drop("weights"), "issue_no", _closest(k, lightest), "issue_no long, original_no long, score double")
+    best = Window.partitionBy("issue_no").orderBy(F.desc("score"), "original_no")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("issue_no", "rank", "original_no", "score")
 
-    def matches(chosen: DataFrame) -> DataFrame:
-        """The sum of shared weights of each asking issue and each issue with one of the chosen words."""
-        return (chosen.join(index.select("word", "original_no"), "word").where("issue_no <> original_no")
-                .groupBy("issue_no", "original_no").agg(F.sum("weight").alias("shared"), F.first("own").alias("own"))
-                .join(lengths, "original_no"))
 
-    score = F.col("shared") / (F.col("own") * F.col("length"))
-    best = Window.partitionBy("issue_no").orderBy(F.desc("score"), "original_no")
-    reached = (matches(asked.where(F.col("n") <= common)).withColumn("score", score).withColumn("rank", F.row_number().over(best))
-               .where(F.col("rank") == k).select("issue_no", F.col("score").alias("bound")))
-    lightest = Window.partitionBy("issue_no").orderBy("weight", "word").rowsBetween(Window.unboundedPreceding, 0)
-    planned = asked.join(reached, "issue_no", "left").withColumn("rest", F.sqrt(F.sum("weight").over(lightest)) / F.col("own"))
-    idle = (F.col("n") > common) & (F.col("rest") < F.coalesce("bound", F.lit(0.0)) - ROUNDING)
-    planned = stored(planned.withColumn("idle", idle), "planned")
-    rest = planned.groupBy("issue_no").agg(F.coalesce(F.max(F.when(F.col("idle"), F.col("rest"))), F.lit(0.0)).alias("rest"),
-                                           F.first("bound").alias("bound"))
-    found = stored(matches(planned.where(~F.col("idle"))).join(rest, "issue_no")
-                   .where(score + F.col("rest") >= F.coalesce("bound", F.lit(0.0)) - ROUNDING), "found")
-    more = (planned.where("idle").select("issue_no", "word", "weight").join(found.select("issue_no", "original_no"), "issue_no")
-            .join(index.select("word", "original_no"), ["word", "original_no"])
-            .groupBy("issue_no", "original_no").agg(F.sum("weight").alias("more")))
-    whole = F.round((F.col("shared") + F.coalesce("more", F.lit(0.0))) / (F.col("own") * F.col("length")), 9)
-    return (found.join(more, ["issue_no", "original_no"], "left").withColumn("score", whole).where("score > 0")
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("issue_no", "rank", "original_no", "score"))
+def _closest(k: int, lightest: float):
+    """The function that finds the ``k`` best issues of a block for each asking issue.
+
+    Words of at least the weight ``lightest`` are looked up first.  Their k-th
+    best score is a bound: issues that share only an issue's commonest words
+    can't reach it as long as these weigh too little together.
+    """
+
+    def least_of_best(scores: np.ndarray) -> float:
+        return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if asked.num_rows and block.num_rows:
+            lists, numbers, lengths = Postings(block["words"]), block["issue_no"].to_numpy(), block["length"].to_numpy()
+            for row, words in enumerate(lists.look_up(asked["words"])):
+                issue, own = asked["issue_no"][row].as_py(), asked["length"][row].as_py()
+                weights = asked["weights"][row].values.to_numpy()
+                scale = np.where(numbers == issue, 0.0, 1 / (own * lengths))
+                often = weights < lightest
+                shared = lists.sums(words[~often], weights[~often])
+                bound = least_of_best(shared * scale) - ROUNDING
+                rest = np.sqrt(np.cumsum(weights[::-1])[::-1]) / own  # the most that a word and all lighter ones can add
+                idle = often & (rest < bound)
+                shared += lists.sums(words[often & ~idle], weights[often & ~idle])
+                near = np.flatnonzero(shared * scale + rest[idle].max(initial=0.0) >= bound)
+                for word, weight in zip(words[idle], weights[idle]):
+                    shared[near] += weight * np.isin(near, lists.holding(word), assume_unique=True)
+                scores = np.round(shared[near] * scale[near], 9)
+                best = np.flatnonzero((scores >= least_of_best(scores)) & (scores > 0))
+                best = best[np.lexsort((numbers[near[best]], -scores[best]))[:k]]
+                found.append((np.full(len(best), issue), numbers[near[best]], scores[best]))
+        return pa.table(dict(zip(("issue_no", "original_no", "score"), map(np.concatenate, zip(*found)))))
+
+    return search
 
 
 def letters_of(text: Column) -> Column:
