@@ -45,6 +45,12 @@ def test_pairs_of_issues_are_not_written(spark, monkeypatch):
         (i, rank): (j, 1.0) for i in range(300) for rank, j in enumerate([j for j in range(i % 21, 300, 21) if j != i][:5], 1)}
 
 
+def test_texts_with_a_common_piece_are_spread_over_tasks(spark):
+    left, right = (spark.createDataFrame([(f"same{k}",) for k in range(n)], "letters string") for n in (20, 4000))
+    tasks = similarity.similar_texts(left, right, 0.5).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1
+
+
 def test_case_and_punctuation_do_not_part_names(spark):
     people = spark.createDataFrame([("u/1", "x@y", "Ann Lee", None), ("u/2", "b", None, None), ("u/3", "mapped", "m", "m-gh")],
                                    "self string, name string, display_name string, login string")

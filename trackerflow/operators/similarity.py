@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,25 +101,24 @@ def pieces_of(letters: Column) -> Column:
 
 
 def similar_texts(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
-    """``left, right, similarity`` of all texts of the two tables (``letters``) that share ``least`` of their pieces.
+    """``left, right, similarity`` of all texts of the two tables (``letters``) that share ``least`` of their pieces."""
 
-    Two such texts share one of their rarest pieces, so only these are matched:
-    of n pieces, all but the ``least`` share of n, and one more.
-    """
-    texts = left.unionByName(right).distinct().select("letters", pieces_of(F.col("letters")).alias("pieces")).where(F.size("pieces") > 0)
-    single = texts.select("letters", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    uses = single.groupBy("piece").agg(F.count(F.lit(1)).alias("uses"))
-    rarest = Window.partitionBy("letters").orderBy("uses", "piece")
-    keys = stored(single.join(uses, "piece").withColumn("place", F.row_number().over(rarest))
-                  .where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * least - ROUNDING) + 1), "pieces")
-
-    def side(table: DataFrame, name: str) -> DataFrame:
-        return keys.join(table.distinct(), "letters").select("piece", F.col("letters").alias(name), F.col("size").alias(f"{name}_size"))
-
-    sizes = F.least("left_size", "right_size") >= F.greatest("left_size", "right_size") * least - ROUNDING
-    pairs = side(left, "left").join(side(right, "right"), "piece").where(sizes).select("left", "right").distinct()
-    a, b = pieces_of(F.col("left")), pieces_of(F.col("right"))
-    return pairs.withColumn("similarity", F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).where(F.col("similarity") >= least)
+    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if asked.num_rows and block.num_rows:
+            lists, sizes = Postings(block["pieces"]), pc.list_value_length(block["pieces"]).to_numpy()
+            for row, pieces in enumerate(lists.look_up(asked["pieces"])):
+                shared = lists.sums(pieces, np.ones(len(pieces)))
+                similarity = shared / (len(pieces) + sizes - shared)
+                near = np.flatnonzero(similarity >= least)
+                found.append((np.full(len(near), row), near, similarity[near]))
+        rows, near, similarity = map(np.concatenate, zip(*found))
+        return pa.table({"left": asked["letters"].take(pa.array(rows)), "right": block["letters"].take(pa.array(near)), "similarity": similarity})
+
+    def side(table: DataFrame) -> DataFrame:
+        return table.select("letters").distinct().withColumn("pieces", pieces_of(F.col("letters"))).where(F.size("pieces") > 0)
+
+    return block_by_block(side(left), side(right), "letters", search, "left string, right string, similarity double")
 
 
 def login_suggestions(identity: DataFrame, logins: DataFrame, least: float = 0.5) -> DataFrame:
