@@ -2,8 +2,10 @@
 
 Counts are quantised on a logarithmic scale, and an n-gram of level q is
 inserted once for each level up to q.  A count is read back by probing level
-after level until one is missing.  The filter is made in segments, one per
-bucket of n-gram hashes, by the tasks that sum the counts.
+after level until one is missing.  The filter has a fixed number of segments.
+The tasks that sum the counts make them, each a range of neighbouring ones, a
+bucket.  Which pairs the filter confuses, and so the scores, doesn't depend on
+the number of buckets.
 
 A token's probability mixes the pair's relative frequency with that of the
 word; the more often the word before it was seen, the more the pair weighs.
@@ -28,6 +30,7 @@ from trackerflow.llm.words import mix, multipliers, small_batches, split_words
 from trackerflow.session import stored
 
 BASE = 1.3  # ratio between neighbouring levels of the counts
+SEGMENTS = 1 << 15  # of the filter
 PROBES = 6  # hash functions; about 1 in 60 absent n-grams is taken for one of the lowest level
 BITS_PER_KEY = 9
 BUCKET_BYTES = 8 << 20  # text behind one bucket of n-grams
@@ -51,23 +54,35 @@ def level_values() -> np.ndarray:
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every token, of the token before it, of both as a pair, and the text it belongs to."""
+    """The hash of every token, of the token before it, of both as a pair, and the text it belongs to.
+
+    A pair's lower 32 bits tell it apart from others of its segment, whose number stands above them.
+    """
     words = split_words(texts)
     hashes = np.insert(words.hashes, np.cumsum(words.counts), END)
     before = np.append(END, hashes[:-1])
-    pairs = mix(mix(before) * END + hashes)
+    pairs = mix(mix(before) * END + hashes) % np.uint64(SEGMENTS << 32)
     return hashes, before, pairs, np.repeat(np.arange(len(words.counts)), words.counts + 1)
 
 
-def segment(keys: np.ndarray, levels: np.ndarray, lowest: int) -> bytes:
-    """A filter that holds every key at each level from ``lowest`` to its own."""
-    keys, levels = keys[levels >= lowest], levels[levels >= lowest]
-    size = int((levels - lowest + 1).sum()) * BITS_PER_KEY
-    table = np.zeros(-(-size // 8) * 8, dtype=bool)
+def segments(keys: np.ndarray, levels: np.ndarray, segment_of: np.ndarray, n: int, lowest: int = 0) -> list[bytes]:
+    """``n`` filters that hold every key at each level from ``lowest`` to its own; ``segment_of`` names each key's filter."""
+    entries = np.bincount(segment_of, np.maximum(levels - lowest + 1, 0), minlength=n).astype(np.int64)
+    sizes = -(-entries * BITS_PER_KEY // 8) * 8
+    edges = np.append(0, np.cumsum(sizes))
+    table = np.zeros(edges[-1], dtype=bool)
     for q in range(lowest, int(levels.max(initial=-1)) + 1):
+        held = levels >= q
+        keys, levels, segment_of = keys[held], levels[held], segment_of[held]
         for salt in _SALT[q]:
-            table[(mix(keys[levels >= q] ^ salt) % np.uint64(len(table))).astype(np.int64)] = True
-    return np.packbits(table, bitorder="little").tobytes()
+            table[edges[segment_of] + (mix(keys ^ salt) % sizes[segment_of].astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(table, bitorder="little").tobytes()
+    return [packed[a:b] for a, b in zip((edges // 8).tolist(), (edges[1:] // 8).tolist())]
+
+
+def segment(keys: np.ndarray, levels: np.ndarray, lowest: int) -> bytes:
+    """A single filter of all keys."""
+    return segments(keys, levels, np.zeros(len(keys), dtype=np.int64), 1, lowest)[0]
 
 
 class CountFilter:
@@ -84,9 +99,9 @@ class CountFilter:
         """The count of each key, or 0."""
         return self.values[self.levels(keys)]
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """One more than the level of each key, or 0; an index of ``values``."""
-        bucket = (keys % np.uint64(len(self.bits))).astype(np.int64)
+    def levels(self, keys: np.ndarray, segment_of: np.ndarray | int = 0) -> np.ndarray:
+        """One more than the level of each key in its segment, or 0; an index of ``values``."""
+        bucket = np.broadcast_to(segment_of, len(keys))
         found, alive = np.zeros(len(keys), dtype=np.int64), np.flatnonzero(self.bits[bucket] > 0)
         for q in range(self.lowest, _LEVELS):
             for salt in _SALT[q]:
@@ -105,9 +120,25 @@ def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def short(pairs: np.ndarray) -> np.ndarray:
-    """What tells the pairs of one bucket apart: far fewer collide than the filter confuses."""
-    return (pairs >> np.uint64(32)).astype(np.uint32)
+def packed_pairs(pairs: np.ndarray, buckets: int) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Sorted pairs by bucket: how many each segment has, what tells them apart there, and where each bucket begins."""
+    sizes = np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=SEGMENTS)
+    first = np.arange(buckets + 1) * SEGMENTS // buckets
+    edges = np.append(0, np.cumsum(sizes))[first]
+    return slices(sizes.astype(np.uint32), first), slices(pairs.astype(np.uint32), edges), edges
+
+
+def unpacked_pairs(table: pa.Table) -> tuple[np.ndarray, int]:
+    """All pairs in the rows of one bucket, whose segments are numbered from 0, and the number of segments."""
+    sizes = joined(table["sizes"], np.uint32)
+    n = len(sizes) // max(table.num_rows, 1)
+    segment_of = np.repeat(np.tile(np.arange(n, dtype=np.uint64), table.num_rows), sizes)
+    return segment_of << np.uint64(32) | joined(table["pairs"], np.uint32), n
+
+
+def halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What tells each pair apart in its segment, and the segment."""
+    return pairs & np.uint64(0xFFFFFFFF), (pairs >> np.uint64(32)).astype(np.int64)
 
 
 def slices(values: np.ndarray, edges: np.ndarray) -> pa.Array:
@@ -133,22 +164,24 @@ def fit(texts: DataFrame, buckets: int) -> DataFrame:
             words, n_words = np.unique(hashes, return_counts=True)
             pairs, n_pairs = np.unique(pairs, return_counts=True)
             order, edges = by_bucket(words, buckets)
-            pair_order, pair_edges = by_bucket(pairs, buckets)
+            sizes, packed, pair_edges = packed_pairs(pairs, buckets)
             yield pa.record_batch([
                 pa.array(np.arange(buckets)), slices(words[order], edges), slices(n_words[order].astype(np.uint32), edges),
-                slices(short(pairs[pair_order]), pair_edges), slices(n_pairs[pair_order].astype(np.uint32), pair_edges)],
-                names=["bucket", "words", "counts", "pairs", "pair_counts"])
+                sizes, packed, slices(n_pairs.astype(np.uint32), pair_edges)],
+                names=["bucket", "words", "counts", "sizes", "pairs", "pair_counts"])
 
     def merged(group: pa.Table) -> pa.Table:
         words, counts = summed(joined(group["words"], np.uint64), joined(group["counts"], np.uint32))
-        pairs, pair_counts = summed(joined(group["pairs"], np.uint32), joined(group["pair_counts"], np.uint32))
+        pairs, n_segments = unpacked_pairs(group)
+        pairs, pair_counts = summed(pairs, joined(group["pair_counts"], np.uint32))
+        keys, segment_of = halves(pairs)
         return pa.table({
             "bucket": group["bucket"][:1], "words": pa.array([words.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary()),
-            "bits": pa.array([segment(pairs.astype(np.uint64), level(pair_counts), 0)], pa.binary()),
+            "bits": pa.array([segments(keys, level(pair_counts), segment_of, n_segments)], pa.list_(pa.binary())),
             "n": [len(words)], "total": [int(counts.sum())], "once": [int((counts == 1).sum())]})
 
-    return (texts.select("text").mapInArrow(local, "bucket long, words binary, counts binary, pairs binary, pair_counts binary")
-            .groupBy("bucket").applyInArrow(merged, "bucket long, words binary, counts binary, bits binary, n long, total long, once long"))
+    return (texts.select("text").mapInArrow(local, "bucket long, words binary, counts binary, sizes binary, pairs binary, pair_counts binary")
+            .groupBy("bucket").applyInArrow(merged, "bucket long, words binary, counts binary, bits array<binary>, n long, total long, once long"))
 
 
 def look_up(texts: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
@@ -158,19 +191,20 @@ def look_up(texts: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
         hashes, _, pairs, _ = tokens(group["text"].combine_chunks())
         words, pairs = (np.unique(keys, return_counts=True)[0] for keys in (hashes, pairs))  # sorts, which is faster than numpy's hash table
         order, edges = by_bucket(words, buckets)
-        pair_order, pair_edges = by_bucket(pairs, buckets)
+        sizes, packed, _ = packed_pairs(pairs, buckets)
         return pa.table({"part": pa.array([group["part"][0].as_py()] * buckets, pa.int64()),
                          "bucket": np.arange(buckets), "words": slices(words[order], edges),
-                         "pairs": slices(short(pairs[pair_order]), pair_edges)})
+                         "sizes": sizes, "pairs": packed})
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         keys, counts = joined(known["words"], np.uint64), joined(known["counts"], np.int64)
-        words, pairs = joined(asked["words"], np.uint64), joined(asked["pairs"], np.uint32)
+        words, (pairs, n_segments) = joined(asked["words"], np.uint64), unpacked_pairs(asked)
         found = np.zeros(len(words), dtype=np.int64)
         if len(keys):
             at = np.minimum(np.searchsorted(keys, words), len(keys) - 1)
             found = np.where(keys[at] == words, counts[at], 0)
-        levels = CountFilter(known["bits"].to_pylist() or [b""], 0).levels(pairs.astype(np.uint64)).astype(np.uint8)
+        bits = known["bits"][0].as_py() if known.num_rows else [b""] * n_segments
+        levels = CountFilter(bits, 0).levels(*halves(pairs)).astype(np.uint8)
 
         def edges(column: str, width: int) -> np.ndarray:
             """Where the keys of each part begin."""
@@ -179,7 +213,7 @@ def look_up(texts: DataFrame, model: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"part": asked["part"], "bucket": asked["bucket"], "counts": slices(found, edges("words", 8)),
                          "levels": slices(levels, edges("pairs", 4))})
 
-    asked = texts.groupBy("part").applyInArrow(ask, "part long, bucket long, words binary, pairs binary")
+    asked = texts.groupBy("part").applyInArrow(ask, "part long, bucket long, words binary, sizes binary, pairs binary")
     return (asked.groupBy("bucket").cogroup(model.select("bucket", "words", "counts", "bits").groupBy("bucket"))
             .applyInArrow(answer, "part long, bucket long, counts binary, levels binary"))
 
@@ -201,7 +235,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         return rows(df).agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
 
     asking = size(docs)
-    buckets = 1 + max(asking, size(training)) // BUCKET_BYTES
+    buckets = min(1 + max(asking, size(training)) // BUCKET_BYTES, SEGMENTS)
     model = stored(fit(rows(training), buckets), "model")
     distinct, total, once = (n or 0 for n in model.agg(F.sum("n"), F.sum("total"), F.sum("once")).first())
     part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + asking // PART_BYTES))
@@ -225,8 +259,7 @@ def _scorer(buckets: int, total: int, unknown: float):
         count = np.empty(len(words), dtype=np.int64)
         count[by_bucket(words, buckets)[0]] = joined(answers["counts"], np.int64)
         pairs, pair_place = np.unique(pairs, return_inverse=True)
-        levels = np.empty(len(pairs), dtype=np.uint8)
-        levels[by_bucket(pairs, buckets)[0]] = joined(answers["levels"], np.uint8)
+        levels = joined(answers["levels"], np.uint8)
 
         pair = np.append(0.0, level_values())[levels][pair_place]
         history = count[np.searchsorted(words, before)]
