@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import CFG
 from trackerflow.functions.markup import MarkupConverter
 from trackerflow.operators.corpus import normalized, with_markdown
+from trackerflow.session import prepare
 
 # [input, expected] pairs; mentions resolve with alice -> alice-gh, bob -> bob-gh
 CASES = [
@@ -82,3 +84,9 @@ def test_long_lines_take_linear_time(mark):
 
     seconds(10_000)
     assert seconds(200_000) < 60 * max(seconds(20_000), 0.002)  # a quadratic scan takes a hundred times as long
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    prepare(spark)
+    sizes = spark.range(0, 5000, 1, 1).mapInArrow(lambda batches: (pa.record_batch({"n": [b.num_rows]}) for b in batches), "n long").collect()
+    assert sum(r["n"] for r in sizes) == 5000 and max(r["n"] for r in sizes) <= 200
